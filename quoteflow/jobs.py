@@ -36,7 +36,6 @@ from quoteflow.plans.stages import file_log_table
 from quoteflow.sources import jdbc
 from quoteflow.sources.store import Workspace, shared_root
 from quoteflow.sources.tables import Tables
-from quoteflow.streaming import pulls as stream
 
 
 def _setup(spark: SparkSession, tables_dir: str) -> tuple[Tables, RunParams]:
@@ -432,18 +431,3 @@ def log_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 def pending_backlog_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, p = _setup(spark, tables_dir)
     return reports.pending_backlog_by_exchange(t.file_log(), t.served(), p.as_of, p.days_back)
-
-
-# -- streaming ---------------------------------------------------------------------------
-
-
-def stream_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws = _workspace(spark, "stream_quotes")
-    return stream.run_quote_stream(spark, Tables(spark, tables_dir).path("quote_pulls"), ws.path("sink"), ws.path("checkpoint"))
-
-
-def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws = _workspace(spark, "stream_quarantine")
-    stream.run_quote_stream(spark, Tables(spark, tables_dir).path("quote_pulls"), ws.path("sink"), ws.path("checkpoint"))
-    return stream.read_quarantine(spark, ws.path("sink"))
-

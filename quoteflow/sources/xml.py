@@ -46,6 +46,18 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 PARSED_COLUMNS = ("status", "message", "quote_count", "quotes")
 
 
+def parse_once(df: DataFrame, parse: Column, name: str) -> DataFrame:
+    """Add the result of an expensive per-row ``parse`` as column ``name``, computed once.
+
+    Catalyst inlines a projected expression into every later expression and filter
+    that uses it, so a parse referenced five times would run five times, and a
+    filter on a derived column could move it below a repartition meant to spread
+    the work. A generator's output is a real column: producing the parse through a
+    one-element ``inline`` evaluates it exactly once per row, where it is written.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse.alias(name)))))
+
+
 def _element_type() -> str:
     return "struct<" + ",".join(f"_{a}:string" for a in QUOTE_ATTRIBUTES) + ">"
 
@@ -83,7 +95,7 @@ def parse_quote_documents(
     payload = F.col(payload_col)
     doc = F.from_xml(payload, quote_document_schema(container_tag, row_tag), _XML_OPTIONS)
     empty = F.array().cast(f"array<{_element_type()}>")
-    parsed = df.withColumn("_doc", doc)
+    parsed = parse_once(df, doc, "_doc")
     containers = F.col(f"_doc.{container_tag}")
     well_formed = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
     has_container = well_formed & containers.isNotNull() & (F.size(containers) > 0)
@@ -170,7 +182,7 @@ def parse_login_replies(df: DataFrame, body_col: str = "body") -> DataFrame:
     not well-formed, or has no such attribute. ``ok`` is true for a non-empty token.
     """
     doc = F.from_xml(F.col(body_col), "_Token string, _Message string, _corrupt_record string", _XML_OPTIONS)
-    parsed = df.withColumn("_doc", doc)
+    parsed = parse_once(df, doc, "_doc")
     well_formed = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
     token = F.when(well_formed, F.col("_doc._Token"))
     return (
