@@ -30,6 +30,7 @@ from quoteflow.plans import backfill as backfill_plan
 from quoteflow.plans import cycle as cycle_plan
 from quoteflow.plans import loading
 from quoteflow.plans import today as today_plan
+from quoteflow.plans import warehouse
 from quoteflow.plans.params import RunParams
 from quoteflow.plans import stages
 from quoteflow.plans.stages import file_log_table
@@ -431,3 +432,23 @@ def log_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 def pending_backlog_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, p = _setup(spark, tables_dir)
     return reports.pending_backlog_by_exchange(t.file_log(), t.served(), p.as_of, p.days_back)
+
+
+# -- downstream stage bodies ------------------------------------------------------------
+
+
+def vault_load_stage_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default load stage applied to the batch of pending units."""
+    t, p = _setup(spark, tables_dir)
+    ws = _workspace(spark, "vault_load_stage_body")
+    staged = loading.load_units(file_log.pending_quote_units(t.file_log()), t.pulls(), ws).staged
+    return warehouse.vault_load_stage(staged, p.now)
+
+
+def alert_stage_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default alert stage over every open alert-stage date and its current quotes."""
+    t, _ = _setup(spark, tables_dir)
+    open_rows = t.db_log().where(
+        (F.col("data_package_id") == codes.ALERT_PACKAGE) & ~F.coalesce(F.col("db_processed_flag") == codes.DONE, F.lit(False))
+    )
+    return warehouse.alert_stage(open_rows, pulls.current_unit_quotes(t.pulls()))
