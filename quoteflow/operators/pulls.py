@@ -79,9 +79,32 @@ def dedupe_pulls(pulls: DataFrame) -> DataFrame:
     return distinct_pulls(pulls).select(*PULL_COLUMNS)
 
 
+COPY_KEY = [SOURCE_FILE, SOURCE_ROW]
+
+
+def with_copy_key(pulls: DataFrame) -> DataFrame:
+    """Pulls carrying the key of their physical copy.
+
+    Scans from ``read_pulls`` already carry file and row position. Other inputs have
+    their copies dropped by ``pull_id`` first and use ``pull_id`` as the key.
+    """
+    if all(c in pulls.columns for c in COPY_KEY):
+        return pulls
+    return pulls.dropDuplicates(["pull_id"]).withColumn(SOURCE_FILE, F.lit("")).withColumn(SOURCE_ROW, F.col("pull_id"))
+
+
 def pull_outcomes(pulls: DataFrame) -> DataFrame:
-    """One row per distinct pull with its ``status``, root ``message`` and ``quote_count``."""
-    return parse_quote_documents(distinct_pulls(pulls)).select(*OUTCOME_COLUMNS)
+    """One row per distinct pull: its ``status``, root ``message``, ``quote_count``, and the
+    copy key of its first landed copy.
+
+    Every physical row is parsed where it was read; copies are then collapsed on these
+    compact rows, so no payload moves to find them.
+    """
+    keyed = with_copy_key(pulls)
+    rest = [c for c in OUTCOME_COLUMNS if c != "pull_id"]
+    parsed = parse_quote_documents(keyed.select(*[c for c in PULL_COLUMNS if c in OUTCOME_COLUMNS or c == "payload"], *COPY_KEY))
+    first = parsed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY, *rest)).alias("_o"))
+    return first.select("pull_id", *[F.col(f"_o.{c}").alias(c) for c in rest + COPY_KEY])
 
 
 def classify_pulls(pulls: DataFrame) -> DataFrame:
@@ -104,7 +127,7 @@ def unit_pulls(outcomes: DataFrame) -> DataFrame:
     no pull is usable); ``usable_pulls`` and ``all_pulls`` count distinct pulls.
     """
     usable = is_usable()
-    current = F.max(F.when(usable, F.struct("pulled_at", "pull_id", "status")))
+    current = F.max(F.when(usable, F.struct("pulled_at", "pull_id", "status", *COPY_KEY)))
     return (
         outcomes.groupBy("se", "quote_date")
         .agg(
@@ -122,6 +145,8 @@ def unit_pulls(outcomes: DataFrame) -> DataFrame:
             F.col("_cur.pull_id").alias("pull_id"),
             F.col("_cur.pulled_at").alias("pulled_at"),
             F.col("_cur.status").alias("current_status"),
+            F.col(f"_cur.{SOURCE_FILE}").alias(SOURCE_FILE),
+            F.col(f"_cur.{SOURCE_ROW}").alias(SOURCE_ROW),
             "usable_pulls",
             "all_pulls",
             "first_pulled_at",
@@ -142,14 +167,15 @@ def current_unit_pull(outcomes: DataFrame) -> DataFrame:
 
 
 def quote_elements(pulls: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Raw quote rows of the pulls listed in ``chosen`` (by ``pull_id``).
+    """Raw quote rows of the pulls in ``chosen``, found by their copy key.
 
-    Columns of ``chosen`` other than ``pull_id`` are carried onto every quote row, so a
-    pull chosen by two units yields its quotes once per unit. Only the chosen
-    documents are parsed here.
+    ``chosen`` comes from :func:`current_pulls` (it carries the copy key of one copy
+    of each pull); its other columns are carried onto every quote row, so a pull
+    chosen by two units yields its quotes once per unit. Only the chosen documents
+    are parsed here, and the payload side is joined, never grouped.
     """
-    docs = distinct_pulls(pulls).select("pull_id", "payload")
-    picked = docs.join(chosen, "pull_id")
+    docs = with_copy_key(pulls).select(*COPY_KEY, "payload")
+    picked = docs.join(chosen, COPY_KEY).drop(*COPY_KEY)
     parsed = parse_quote_documents(picked).drop("payload", "status", "message", "quote_count")
     return parsed.select(*[c for c in parsed.columns if c != "quotes"], F.inline("quotes"))
 
@@ -174,7 +200,7 @@ def typed_quotes(rows: DataFrame, se_col: str = "se", day_col: str = "quote_date
 
 def current_unit_quotes(pulls: DataFrame) -> DataFrame:
     """Typed quotes of every landed unit's current pull."""
-    current = current_pulls(pull_outcomes(pulls)).select("pull_id", "se", "quote_date")
+    current = current_pulls(pull_outcomes(pulls)).select(*COPY_KEY, "se", "quote_date")
     return typed_quotes(quote_elements(pulls, current))
 
 

@@ -15,8 +15,9 @@ from quoteflow.functions import date_part, day_text, id_exchange, is_weekday, mi
 from quoteflow.operators.codes import code_mentions
 from quoteflow.operators.file_log import log_by_status, pending_quote_units
 from quoteflow.operators.pulls import (
-    distinct_pulls,
+    COPY_KEY,
     is_usable,
+    with_copy_key,
     pull_outcomes,
     quote_elements,
     unit_pulls,
@@ -125,10 +126,11 @@ def pull_versions(pulls: DataFrame) -> DataFrame:
     The rows are sorted before hashing, so element order does not matter and two
     pulls share a fingerprint exactly when they hold the same quotes.
     """
-    parsed = parse_quote_documents(distinct_pulls(pulls).select("pull_id", "se", "quote_date", "pulled_at", "payload"))
+    parsed = parse_quote_documents(with_copy_key(pulls).select("pull_id", "se", "quote_date", "pulled_at", "payload"))
     usable = parsed.where(is_usable())
     fingerprint = F.sha2(F.to_json(F.array_sort(F.transform("quotes", _typed_struct))), 256)
-    return usable.select("pull_id", "se", "quote_date", "pulled_at", fingerprint.alias("version"))
+    versions = usable.select("pull_id", "se", "quote_date", "pulled_at", fingerprint.alias("version"))
+    return versions.dropDuplicates(["pull_id"])
 
 
 def restated_units(pulls: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def restated_units(pulls: DataFrame) -> DataFrame:
 
 def repeated_symbols(pulls: DataFrame) -> DataFrame:
     """Symbols occurring more than once in a unit's current document (text as written)."""
-    current = current_pulls(pull_outcomes(pulls)).select("pull_id", "se", "quote_date")
+    current = current_pulls(pull_outcomes(pulls)).select(*COPY_KEY, "se", "quote_date")
     rows = quote_elements(pulls, current)
     counts = rows.groupBy("se", "quote_date", "symbol").agg(F.count("*").alias("occurrences"))
     return counts.where(F.col("occurrences") > 1)
@@ -157,16 +159,18 @@ _NUMERIC_ATTRIBUTES = (("Open", "open_text"), ("High", "high_text"), ("Low", "lo
 
 def quote_conversion_failures(pulls: DataFrame) -> DataFrame:
     """Attribute values present and non-empty that do not convert to numbers."""
-    parsed = parse_quote_documents(distinct_pulls(pulls).select("pull_id", "payload")).where(is_usable())
-    rows = parsed.select("pull_id", F.inline("quotes"))
+    parsed = parse_quote_documents(with_copy_key(pulls).select("pull_id", *COPY_KEY, "payload")).where(is_usable())
+    rows = parsed.select("pull_id", *COPY_KEY, F.posexplode("quotes").alias("_pos", "_q")).select("pull_id", *COPY_KEY, "_pos", "_q.*")
     cells = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(col).alias("value_text")) for name, col in _NUMERIC_ATTRIBUTES])
-    long = rows.select("pull_id", "symbol", F.inline(cells))
+    long = rows.select("pull_id", *COPY_KEY, "_pos", "symbol", F.inline(cells))
     converted = F.when(F.col("attribute") == "Volume", to_whole("value_text").cast("string")).otherwise(
         to_price("value_text").cast("string")
     )
-    return long.where(F.col("value_text").isNotNull() & (F.col("value_text") != "") & converted.isNull()).select(
-        "pull_id", "symbol", "attribute", "value_text"
-    )
+    failed = long.where(F.col("value_text").isNotNull() & (F.col("value_text") != "") & converted.isNull())
+    # The same element of two copies of one pull fails twice; keep the first copy's rows.
+    first_copy = failed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY)).alias("_first"))
+    kept = failed.join(first_copy, "pull_id").where(F.struct(*COPY_KEY) == F.col("_first"))
+    return kept.select("pull_id", "symbol", "attribute", "value_text")
 
 
 def unit_coverage(log: DataFrame, grid: DataFrame, outcomes: DataFrame) -> DataFrame:

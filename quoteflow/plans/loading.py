@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.operators.pulls import current_pulls, pull_outcomes, quote_elements, typed_quotes, unit_pulls
+from quoteflow.operators.pulls import COPY_KEY, current_pulls, pull_outcomes, quote_elements, typed_quotes, unit_pulls
 from quoteflow.sources.store import Workspace, replace_table
 from quoteflow.sources.tables import read_table
 
@@ -27,8 +27,10 @@ def choose_pulls(units: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``quote_date`` the unit's date. Columns: unit columns, ``pull_id``, ``pulled_at``,
     ``usable_pulls``.
     """
-    current = current_pulls(outcomes).select("se", "quote_date", "pull_id", "pulled_at", "usable_pulls")
-    return units.select(*UNIT_COLUMNS).join(current, ["se", "quote_date"]).select(*UNIT_COLUMNS, "pull_id", "pulled_at", "usable_pulls")
+    current = current_pulls(outcomes).select("se", "quote_date", "pull_id", "pulled_at", "usable_pulls", *COPY_KEY)
+    return units.select(*UNIT_COLUMNS).join(current, ["se", "quote_date"]).select(
+        *UNIT_COLUMNS, "pull_id", "pulled_at", "usable_pulls", *COPY_KEY
+    )
 
 
 def unloadable_units(units: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -51,12 +53,12 @@ def unloadable_units(units: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def quotes_for_units(units: DataFrame, pulls: DataFrame) -> DataFrame:
     """Each pending unit matched to its current usable pull."""
-    return choose_pulls(units, pull_outcomes(pulls))
+    return choose_pulls(units, pull_outcomes(pulls)).drop(*COPY_KEY)
 
 
 def unit_quotes(chosen: DataFrame, pulls: DataFrame) -> DataFrame:
     """Typed quotes of the chosen pulls; exchange and date come from the unit."""
-    rows = quote_elements(pulls, chosen.select("pull_id", "se", "quote_date", "file_extraction_id"))
+    rows = quote_elements(pulls, chosen.select(*COPY_KEY, "se", "quote_date", "file_extraction_id"))
     return typed_quotes(rows)
 
 
