@@ -103,8 +103,12 @@ def pull_outcomes(pulls: DataFrame) -> DataFrame:
     keyed = with_copy_key(pulls)
     rest = [c for c in OUTCOME_COLUMNS if c != "pull_id"]
     parsed = parse_quote_documents(keyed.select(*[c for c in PULL_COLUMNS if c in OUTCOME_COLUMNS or c == "payload"], *COPY_KEY))
-    first = parsed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY, *rest)).alias("_o"))
-    return first.select("pull_id", *[F.col(f"_o.{c}").alias(c) for c in rest + COPY_KEY])
+    # Copies are identical, so any copy's value serves; one aggregate per column lets
+    # Catalyst drop the columns a caller never reads.
+    first = parsed.groupBy("pull_id").agg(
+        F.min(F.struct(*COPY_KEY)).alias("_copy"), *[F.min(c).alias(c) for c in rest]
+    )
+    return first.select("pull_id", *rest, *[F.col(f"_copy.{c}").alias(c) for c in COPY_KEY])
 
 
 def classify_pulls(pulls: DataFrame) -> DataFrame:

@@ -67,7 +67,13 @@ class BackfillResult:
     stage_output: DataFrame
 
 
-def run_backfill(tables: Tables, workspace: Workspace, params: RunParams, load_stage: Stage = passthrough) -> BackfillResult:
+def run_backfill(
+    tables: Tables,
+    workspace: Workspace,
+    params: RunParams,
+    load_stage: Stage = passthrough,
+    outcomes: DataFrame | None = None,
+) -> BackfillResult:
     """Plan, append, then load and complete every pending unit of the served exchanges.
 
     Order: planned rows are committed, the batch is staged, the load stage writes its
@@ -79,7 +85,7 @@ def run_backfill(tables: Tables, workspace: Workspace, params: RunParams, load_s
     log0 = file_log.read()
     planned = file_log.commit(append_log(log0, plan_backfill(log0, tables.holidays(), served, params)))
     units = served_pending_units(planned, served)
-    load = load_units(units, tables.pulls(), workspace)
+    load = load_units(units, tables.pulls(), workspace, outcomes=outcomes)
     stage = run_load_stage(load.staged, load.loaded, file_log, workspace, params.now, load_stage)
     return BackfillResult(log=stage.log, load=load, stage_output=stage.output)
 

@@ -72,13 +72,31 @@ class LoadResult:
     staging: str
 
 
-def load_units(units: DataFrame, pulls: DataFrame, workspace: Workspace, staging: str | None = None) -> LoadResult:
+def index_pulls(pulls: DataFrame, workspace: Workspace) -> DataFrame:
+    """Parse every landed pull once and save the compact outcome of each (no payloads).
+
+    A run reuses this index for every decision it makes about pulls, so documents
+    are parsed once for their status and again only for the quotes it stages.
+    """
+    location = workspace.fresh("pull_index")
+    pull_outcomes(pulls).write.parquet(location)
+    return pulls.sparkSession.read.parquet(location)
+
+
+def load_units(
+    units: DataFrame,
+    pulls: DataFrame,
+    workspace: Workspace,
+    staging: str | None = None,
+    outcomes: DataFrame | None = None,
+) -> LoadResult:
     """Fetch, flatten, type and stage the quotes of ``units`` from the landed pulls.
 
     The unit-to-pull choice is saved first; the batch replaces the staging table
     (an empty batch empties it); units without a usable pull are reported.
+    ``outcomes`` is a pull index from :func:`index_pulls`, built here when absent.
     """
-    outcomes = pull_outcomes(pulls)
+    outcomes = outcomes if outcomes is not None else index_pulls(pulls, workspace)
     choice_path = workspace.fresh("unit_pulls")
     choose_pulls(units, outcomes).write.parquet(choice_path)
     chosen = units.sparkSession.read.parquet(choice_path)

@@ -66,13 +66,14 @@ def run_today(
     params: RunParams,
     load_stage: Stage = passthrough,
     alert_stage: Stage = no_alerts,
+    outcomes: DataFrame | None = None,
 ) -> TodayResult:
     """Register today, load the oldest pending unit of each served exchange, run both stages."""
     file_log = file_log_table(workspace, tables.path("file_load_log"))
     db_log = db_log_table(workspace, tables.path("db_load_log"))
     served = tables.served()
     registered = file_log.commit(register_today(file_log.read(), served, tables.holidays(), params))
-    load = load_units(next_units(registered, served), tables.pulls(), workspace)
+    load = load_units(next_units(registered, served), tables.pulls(), workspace, outcomes=outcomes)
     stage = run_load_stage(load.staged, load.loaded, file_log, workspace, params.now, load_stage)
     new_db_log = run_alert_stage(loaded_day_texts(load.loaded), db_log, workspace, params.now, alert_stage)
     return TodayResult(log=stage.log, db_log=new_db_log, load=load)
