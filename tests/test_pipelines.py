@@ -278,3 +278,13 @@ def test_run_cycle(spark, ctx):
     folder, _, current = ctx
     log, _ = today(expected_backfill(folder, current), folder, current)
     assert_same(spark_rows(jobs.run_cycle(spark, folder)), file_log_rows(log))
+
+
+def test_export_quotes_jdbc_round_trips_the_batch(spark, ctx):
+    folder, _, current = ctx
+    expected = [
+        brute.typed(se, qd, q) for _, se, qd in brute.pending_units(folder) if (se, qd) in current for q in current[(se, qd)]["quotes"]
+    ]
+    back = jobs.export_quotes_jdbc(spark, folder)
+    assert back.schema == schemas.EOD
+    assert_same(spark_rows(back), normalise(expected))
