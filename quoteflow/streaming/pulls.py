@@ -24,17 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
 from quoteflow.operators.pulls import is_usable, typed_quotes
+from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW
 from quoteflow.sources.xml import parse_quote_documents
 
 QUARANTINE_COLUMNS = ["pull_id", "se", "quote_date", "pulled_at", "reason", "fetch_error", "http_status"]
 
 
 def pull_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pulls as a stream, read with the fixed pull schema."""
+    """Landed pulls as a stream, read with the fixed pull schema, tagged with each row's
+    file and position so that copies can be told apart without moving payloads."""
     reader = spark.readStream.schema(schemas.QUOTE_PULLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(landing).select(
+        "*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)
+    )
 
 
 def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
@@ -42,19 +46,24 @@ def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
 
 
 def ingest_batch(sink: str, quarantine: str | None = None):
-    """The ``foreachBatch`` function that parses one micro-batch into the sinks."""
+    """The ``foreachBatch`` function that parses one micro-batch into the sinks.
+
+    Each row is parsed once (the parsed batch is cached for its three outputs); a pull
+    landed twice in the batch keeps only its first copy, chosen on the compact index.
+    """
     quarantine = quarantine or f"{sink}/quarantine"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_quote_documents(batch.dropDuplicates(["pull_id"]))
-        parsed = parsed.persist()
+        parsed = parse_quote_documents(batch).persist()
         try:
-            usable = parsed.where(is_usable())
+            first = parsed.groupBy("pull_id").agg(F.min(F.struct(SOURCE_FILE, SOURCE_ROW)).alias("_first"))
+            kept = parsed.join(first, "pull_id").where(F.struct(SOURCE_FILE, SOURCE_ROW) == F.col("_first"))
+            usable = kept.where(is_usable())
             index = usable.select("pull_id", "se", "quote_date", "pulled_at", "status", "quote_count")
             _write_batch(index, f"{sink}/pulls", batch_id)
             rows = usable.select("pull_id", "se", "quote_date", F.inline("quotes"))
             _write_batch(typed_quotes(rows, keep=("pull_id",)), f"{sink}/quotes", batch_id)
-            held = parsed.where(~is_usable()).select(
+            held = kept.where(~is_usable()).select(
                 "pull_id", "se", "quote_date", "pulled_at", F.col("status").alias("reason"), "fetch_error", "http_status"
             )
             _write_batch(held, quarantine, batch_id)
