@@ -93,7 +93,8 @@ def load_units(
     """Fetch, flatten, type and stage the quotes of ``units`` from the landed pulls.
 
     The unit-to-pull choice is saved first; the batch replaces the staging table
-    (an empty batch empties it); units without a usable pull are reported.
+    (an empty batch empties it); units without a usable pull are written to a
+    ``pending_report`` table with the reason.
     ``outcomes`` is a pull index from :func:`index_pulls`, built here when absent.
     """
     outcomes = outcomes if outcomes is not None else index_pulls(pulls, workspace)
@@ -102,7 +103,9 @@ def load_units(
     chosen = units.sparkSession.read.parquet(choice_path)
     staging = staging or workspace.path("staging", "eod")
     staged = replace_table(unit_quotes(chosen, pulls), staging, schemas.EOD)
-    unloaded = unloadable_units(units, outcomes)
+    report = workspace.fresh("pending_report")
+    unloadable_units(units, outcomes).write.parquet(report)
+    unloaded = units.sparkSession.read.parquet(report)
     return LoadResult(staged=staged, loaded=chosen, unloaded=unloaded, staging=staging)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow import codes
+from quoteflow.sources.shipping import ship_with_tasks
 
 # Quote attributes read from each element, and the columns holding their raw text.
 QUOTE_ATTRIBUTES = ("Symbol", "Open", "High", "Low", "Close", "Volume")
@@ -162,6 +163,8 @@ def parse_quote_documents_any_tag(
         ]
     )
 
+    ship_with_tasks("quoteflow.codes", "quoteflow.sources.xml")
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             results = [_parse_any_tag(p, container_tag) for p in batch[payload_col]]
