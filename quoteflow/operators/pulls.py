@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quoteflow import codes
 from quoteflow.functions import parse_day_text, to_price, to_whole
 from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW
-from quoteflow.sources.xml import QUOTE_TEXT_FIELDS, parse_quote_documents
+from quoteflow.sources.xml import QUOTE_TEXT_FIELDS, parse_quote_documents, parse_quote_documents_any_tag
 
 PULL_COLUMNS = [
     "pull_id",
@@ -208,9 +208,16 @@ def current_unit_quotes(pulls: DataFrame) -> DataFrame:
     return typed_quotes(quote_elements(pulls, current))
 
 
-def flatten_quote_xml(pulls: DataFrame) -> DataFrame:
-    """One row per quote element of every distinct usable pull, with raw attribute text."""
-    parsed = parse_quote_documents(distinct_pulls(pulls).select("pull_id", "se", "quote_date", "payload"))
+def flatten_quote_xml(pulls: DataFrame, container_tag: str = "QUOTES", row_tag: str | None = "QUOTE") -> DataFrame:
+    """One row per quote element of every distinct usable pull, with raw attribute text.
+
+    With ``row_tag=None`` every child element of a container counts, whatever its tag.
+    """
+    docs = distinct_pulls(pulls).select("pull_id", "se", "quote_date", "payload")
+    if row_tag is None:
+        parsed = parse_quote_documents_any_tag(docs, container_tag=container_tag)
+    else:
+        parsed = parse_quote_documents(docs, container_tag=container_tag, row_tag=row_tag)
     usable = parsed.where(is_usable())
     return usable.select("pull_id", "se", "quote_date", F.inline("quotes"))
 

@@ -128,3 +128,10 @@ def replace_table(df: DataFrame, location: str, schema: T.StructType) -> DataFra
         .parquet(location)
     )
     return read_table(spark, location, schema)
+
+
+def replace_staging(quotes: DataFrame, location: str) -> DataFrame:
+    """Replace the staging table at ``location`` with the batch of typed quotes."""
+    from quoteflow import schemas
+
+    return replace_table(quotes, location, schemas.EOD)

@@ -178,6 +178,18 @@ def parse_quote_documents_any_tag(
     return df.mapInPandas(parse, out_schema)
 
 
+def xml_root_attribute(df: DataFrame, col: str, name: str, alias: str | None = None) -> DataFrame:
+    """Add the root element's attribute ``name`` of the XML in ``col`` (e.g. ``Token``).
+
+    NULL when the text is NULL, not well-formed, or the root has no such attribute;
+    an empty attribute gives the empty string.
+    """
+    doc = F.from_xml(F.col(col), f"_{name} string, _corrupt_record string", _XML_OPTIONS)
+    parsed = parse_once(df, doc, "_root")
+    well_formed = F.col("_root").isNotNull() & F.col("_root._corrupt_record").isNull()
+    return parsed.withColumn(alias or name, F.when(well_formed, F.col(f"_root._{name}"))).drop("_root")
+
+
 def parse_login_replies(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``token``, ``message`` and ``ok`` from each login reply's root attributes.
 

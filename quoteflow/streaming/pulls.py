@@ -95,6 +95,15 @@ def start_quote_stream(
     return writer.start()
 
 
+def stream_quotes(spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest quote documents from ``landing`` into ``target`` as they arrive.
+
+    Read the result with :func:`read_stream_quotes`: each unit's newest usable pull
+    supersedes its earlier ones.
+    """
+    return start_quote_stream(spark, landing, target, checkpoint, available_now=available_now)
+
+
 def _read_sink(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
     return spark.read.option("basePath", location).parquet(f"{location}/batch_id=*").select(*columns, F.col("batch_id").cast("long"))
 
@@ -137,4 +146,5 @@ __all__ = [
     "read_stream_quotes",
     "run_quote_stream",
     "start_quote_stream",
+    "stream_quotes",
 ]

@@ -213,3 +213,18 @@ def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 1000, numPartitions=7).selectExpr("(id * 7919) % 1000 AS k")
     rows = number_rows(df, ["k"]).collect()
     assert sorted((r.position, r.k) for r in rows) == [(i + 1, i) for i in range(1000)]
+
+
+def test_root_attribute_and_any_tag_flatten(spark):
+    from quoteflow.sources.xml import xml_root_attribute
+
+    replies = spark.createDataFrame(
+        [(1, '<LOGIN Token="T1"/>'), (2, '<LOGIN Token=""/>'), (3, "<LOGIN"), (4, None), (5, '<LOGIN Message="no"/>')],
+        "login_id long, body string",
+    )
+    got = {r.login_id: r.Token for r in xml_root_attribute(replies, "body", "Token").collect()}
+    assert got == {1: "T1", 2: "", 3: None, 4: None, 5: None}
+    doc = '<RESPONSE><QUOTES><Q Symbol="A"/><QUOTE Symbol="B"/></QUOTES></RESPONSE>'
+    df = frame(spark, [pull_row(1, "NYSE", "20240314", doc, dt.datetime(2024, 3, 14, 20))], schemas.QUOTE_PULLS)
+    assert sorted(r.symbol for r in pulls.flatten_quote_xml(df, row_tag=None).collect()) == ["A", "B"]
+    assert [r.symbol for r in pulls.flatten_quote_xml(df).collect()] == ["B"]
