@@ -50,10 +50,20 @@ def trading_days(spine: DataFrame, holidays: DataFrame, date_col: str = "extract
     return exclude_holidays(weekdays_only(spine, date_col), holidays, date_col)
 
 
+def trades_on(holidays: DataFrame, day: dt.date):
+    """Whether ``day`` trades, as a scalar subquery: a weekday ``NOT IN`` the closure list.
+
+    Three-valued like ``NOT IN``: a NULL closure means the day cannot be shown to trade.
+    """
+    if day.isoweekday() > 5:
+        return F.lit(False)
+    blocking = F.count_if(F.col("holiday").isNull() | (F.col("holiday") == F.lit(day)))
+    return holidays.select(blocking == 0).scalar()
+
+
 def today_candidates(served: DataFrame, holidays: DataFrame, as_of: dt.date) -> DataFrame:
     """One ``(se, extraction_date = as_of)`` row per served exchange when ``as_of`` trades."""
-    today = served.select("se", F.lit(as_of).alias("extraction_date"))
-    return trading_days(today, holidays)
+    return served.where(trades_on(holidays, as_of)).select("se", F.lit(as_of).alias("extraction_date"))
 
 
 def exchange_days(served: DataFrame, days: DataFrame, date_col: str = "extraction_date") -> DataFrame:
