@@ -1,4 +1,4 @@
-"""Reference SQL: what several jobs return, stated in plain SQL over the input tables.
+"""What several jobs return, stated in plain SQL over the input tables.
 
 Each ``NAME.sql`` file states the result of the job ``NAME`` for the example run
 (``as_of`` 2024-03-15, ``now`` 2024-03-15 17:00:00, 180 days back) in DuckDB's dialect,
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def stated_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in this package."""
     folder = resources.files(__name__)
     return {

@@ -1,4 +1,4 @@
--- ambiguous_unit_ids: reference result in DuckDB SQL over the input tables.
+-- ambiguous_unit_ids: its result for the example run, stated in DuckDB SQL over the input tables.
 SELECT file_extraction_id, list_sort(list(se)) AS codes
 FROM (SELECT DISTINCT l.file_extraction_id, m.se FROM file_load_log l JOIN markets m
       ON m.active_flag = 'Y' AND contains(lower(l.file_extraction_id), lower(m.se))

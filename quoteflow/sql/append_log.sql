@@ -1,4 +1,4 @@
--- append_log: reference result in DuckDB SQL over the input tables.
+-- append_log: its result for the example run, stated in DuckDB SQL over the input tables.
 SELECT * FROM file_load_log
 UNION ALL
 SELECT CAST(NULL AS BIGINT) AS seq_no, TIMESTAMP '2024-03-15 17:00:00' AS load_date, 'backfill_job' AS record_source,

@@ -1,4 +1,4 @@
--- date_functions: reference result in DuckDB SQL over the input tables.
+-- date_functions: its result for the example run, stated in DuckDB SQL over the input tables.
 SELECT seq_no, strftime(file_extraction_date, '%Y%m%d') AS day_text,
        strftime(file_extraction_date, '%Y%m%d-%H:%M:%S') AS id_text,
        CAST(dayofweek(file_extraction_date) + 1 AS INTEGER) AS day_of_week,

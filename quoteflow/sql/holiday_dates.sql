@@ -1,2 +1,2 @@
--- holiday_dates: reference result in DuckDB SQL over the input tables.
+-- holiday_dates: its result for the example run, stated in DuckDB SQL over the input tables.
 SELECT CAST(se_bank_holiday AS DATE) AS holiday FROM bank_holidays

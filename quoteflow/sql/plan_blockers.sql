@@ -1,4 +1,4 @@
--- plan_blockers: reference result in DuckDB SQL over the input tables.
+-- plan_blockers: its result for the example run, stated in DuckDB SQL over the input tables.
 WITH hn AS (SELECT count(*) FILTER (WHERE se_bank_holiday IS NULL) > 0 AS holiday_null FROM bank_holidays),
 b AS (SELECT m.se, count(l.seq_no) AS blocking_rows FROM markets m
       LEFT JOIN file_load_log l ON l.data_package_id = 'DP001' AND l.file_processed_flag = 'Y'

@@ -1,4 +1,4 @@
--- value_functions: reference result in DuckDB SQL over the input tables.
+-- value_functions: its result for the example run, stated in DuckDB SQL over the input tables.
 SELECT seq_no, strftime(file_extraction_date, '%Y%m%d') || 'STOCKALERT' AS stage_id,
        strftime(file_extraction_date, '%Y%m%d-%H:%M:%S') || substr(file_extraction_id, 18) AS canonical_id,
        (strftime(file_extraction_date, '%Y%m%d-%H:%M:%S') || substr(file_extraction_id, 18)) = file_extraction_id AS id_matches,

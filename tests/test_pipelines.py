@@ -1,7 +1,7 @@
 """Loading, completion, the alert-stage log and the full runs, against plain-Python statements.
 
-The planned and registered rows come from the reference SQL (checked on their own in
-``test_reference_sql``); everything that depends on the documents is recomputed here
+The planned and registered rows come from the SQL statements (checked on their own in
+``test_stated_sql``); everything that depends on the documents is recomputed here
 with the standard library XML parser.
 """
 
@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from quoteflow import jobs, schemas
-from quoteflow.sql import reference_sql
+from quoteflow.sql import stated_sql
 from tests import brute
 from tests.compare import TABLES, assert_same, normalise, spark_rows
 from tests.conftest import tables_dir
@@ -26,7 +26,7 @@ def sql_dicts(name: str, folder: str) -> list[dict]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    rel = con.sql(reference_sql()[name])
+    rel = con.sql(stated_sql()[name])
     cols = rel.columns
     return [dict(zip(cols, row)) for row in rel.fetchall()]
 
