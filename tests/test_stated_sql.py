@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL states, on every test scale."""
+"""Each job with an SQL statement returns exactly what the SQL states, on every test scale."""
 
 from __future__ import annotations
 
