@@ -25,10 +25,15 @@ from quoteflow.sources.tables import read_table
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job state, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         return tempfile.mkdtemp(prefix="quoteflow-")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 

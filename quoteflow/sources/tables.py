@@ -69,8 +69,9 @@ def read_pulls(spark: SparkSession, location: str, spread: bool = True) -> DataF
 
     XML parsing is the costly step and Parquet cannot split a row group, so a landing
     held in few row groups would parse on few cores. With ``spread`` such a scan is
-    hash-partitioned by ``pull_id`` first; a large landing already has enough splits
-    and is left alone.
+    hash-partitioned by ``pull_id`` over at most ``SPREAD_FACTOR`` times as many
+    partitions (and no more than there are cores); a large landing already has enough
+    splits and is left alone.
     """
     scan = read_table(spark, location, schemas.QUOTE_PULLS).select(
         "*",
@@ -78,12 +79,24 @@ def read_pulls(spark: SparkSession, location: str, spread: bool = True) -> DataF
         F.col("_metadata.row_index").alias(SOURCE_ROW),
     )
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if scan.rdd.getNumPartitions() < cores:
-            scan = scan.repartition(cores, "pull_id")
+        splits, cores = _splits_and_cores(spark, scan)
+        if 0 < splits < cores:
+            scan = scan.repartition(min(cores, splits * SPREAD_FACTOR), "pull_id")
     return scan
 
 
+# Most a small landing's scan is widened by before parsing.
+SPREAD_FACTOR = 8
+
+
+def _splits_and_cores(spark: SparkSession, scan: DataFrame) -> tuple[int, int]:
+    """Partitions of a planned scan and the cluster's cores; (0, 0) where not available."""
+    try:
+        return scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    except Exception:
+        return 0, 0
+
+
 def served_exchanges(markets: DataFrame) -> DataFrame:
     """Exchanges the jobs serve: markets rows flagged ``active_flag = 'Y'``, codes as written."""
     return markets.where(F.col("active_flag") == "Y").select("se")
