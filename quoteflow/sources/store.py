@@ -49,7 +49,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -96,7 +96,7 @@ class SnapshotTable:
 
     def latest_location(self) -> str | None:
         base = self.workspace.path(self.name)
-        for child in reversed(_children(self.spark, base)):
+        for child in reversed(list_folders(self.spark, base)):
             location = f"{base}/{child}"
             if _exists(self.spark, f"{location}/_SUCCESS"):
                 return location

@@ -20,14 +20,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
 from quoteflow.operators.pulls import is_usable, typed_quotes
+from quoteflow.sources.store import list_folders
 from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW
 from quoteflow.sources.xml import parse_quote_documents
 
 QUARANTINE_COLUMNS = ["pull_id", "se", "quote_date", "pulled_at", "reason", "fetch_error", "http_status"]
+_QUOTE_ROW = T.StructType([schemas.QUOTE_PULLS["pull_id"], *schemas.EOD.fields])
+_QUARANTINE_ROW = T.StructType(
+    [schemas.QUOTE_PULLS[c] for c in ("pull_id", "se", "quote_date", "pulled_at")]
+    + [T.StructField("reason", T.StringType(), True), schemas.QUOTE_PULLS["fetch_error"], schemas.QUOTE_PULLS["http_status"]]
+)
 
 
 def pull_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,13 +111,17 @@ def stream_quotes(spark: SparkSession, landing: str, target: str, checkpoint: st
     return start_quote_stream(spark, landing, target, checkpoint, available_now=available_now)
 
 
-def _read_sink(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
+def _read_sink(spark: SparkSession, location: str, columns: list[str], schema: T.StructType) -> DataFrame:
+    """All batches written to a sink; empty (with ``schema``) before the first batch."""
+    if not list_folders(spark, location):
+        empty = T.StructType([schema[c] for c in columns] + [T.StructField("batch_id", T.LongType(), True)])
+        return spark.createDataFrame([], empty)
     return spark.read.option("basePath", location).parquet(f"{location}/batch_id=*").select(*columns, F.col("batch_id").cast("long"))
 
 
 def current_stream_pulls(spark: SparkSession, sink: str) -> DataFrame:
     """Per unit, the current pull among all ingested ones and the batch that holds it."""
-    index = _read_sink(spark, f"{sink}/pulls", ["pull_id", "se", "quote_date", "pulled_at"])
+    index = _read_sink(spark, f"{sink}/pulls", ["pull_id", "se", "quote_date", "pulled_at"], schemas.QUOTE_PULLS)
     return index.groupBy("se", "quote_date").agg(F.max(F.struct("pulled_at", "pull_id", F.negative("batch_id").alias("_first"))).alias("_cur")).select(
         "se", "quote_date", F.col("_cur.pull_id").alias("pull_id"), F.negative(F.col("_cur._first")).alias("batch_id")
     )
@@ -118,14 +129,14 @@ def current_stream_pulls(spark: SparkSession, sink: str) -> DataFrame:
 
 def read_stream_quotes(spark: SparkSession, sink: str) -> DataFrame:
     """The sink as it stands: quote rows of each unit's current pull only."""
-    rows = _read_sink(spark, f"{sink}/quotes", ["pull_id", *schemas.EOD_COLUMNS])
+    rows = _read_sink(spark, f"{sink}/quotes", ["pull_id", *schemas.EOD_COLUMNS], _QUOTE_ROW)
     current = current_stream_pulls(spark, sink).select("pull_id", "batch_id")
     return rows.join(current, ["pull_id", "batch_id"], "left_semi").select(*schemas.EOD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, sink: str, quarantine: str | None = None) -> DataFrame:
     """Quarantined pulls, once each even if a copy landed in another batch."""
-    held = _read_sink(spark, quarantine or f"{sink}/quarantine", QUARANTINE_COLUMNS)
+    held = _read_sink(spark, quarantine or f"{sink}/quarantine", QUARANTINE_COLUMNS, _QUARANTINE_ROW)
     return held.groupBy("pull_id").agg(F.min(F.struct("batch_id", *QUARANTINE_COLUMNS[1:])).alias("_q")).select(
         "pull_id", *[F.col(f"_q.{c}").alias(c) for c in QUARANTINE_COLUMNS[1:]]
     )

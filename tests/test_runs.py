@@ -128,3 +128,9 @@ def test_stream_restatement_late_pull_and_restart(spark):
     assert stream.read_stream_quotes(spark, sink).count() == 1
     held = [(r.pull_id, r.reason) for r in stream.read_quarantine(spark, sink).collect()]
     assert held == [(2, "no_response")]
+
+
+def test_stream_sink_reads_empty_before_first_batch(spark):
+    sink = os.path.join(tempfile.mkdtemp(prefix="quoteflow-sink-"), "sink")
+    assert stream.read_stream_quotes(spark, sink).count() == 0
+    assert stream.read_quarantine(spark, sink).count() == 0
