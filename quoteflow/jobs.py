@@ -452,3 +452,23 @@ def alert_stage_body(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("data_package_id") == codes.ALERT_PACKAGE) & ~F.coalesce(F.col("db_processed_flag") == codes.DONE, F.lit(False))
     )
     return warehouse.alert_stage(open_rows, pulls.current_unit_quotes(t.pulls()))
+
+
+# -- operational views -------------------------------------------------------------------
+
+
+def pending_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending quote units of the served exchanges that a load would leave pending, and why.
+
+    ``reason`` is the status of the unit's latest pull (``error_reply``, ``not_xml``,
+    ``no_response``) or ``not_pulled`` when nothing landed for it.
+    """
+    t, _ = _setup(spark, tables_dir)
+    units = backfill_plan.served_pending_units(t.file_log(), t.served())
+    return loading.unloadable_units(units, pulls.pull_outcomes(t.pulls()))
+
+
+def quote_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed unit, how many quotes of its current document break each alert rule."""
+    t, _ = _setup(spark, tables_dir)
+    return warehouse.quote_sanity(pulls.current_unit_quotes(t.pulls()))

@@ -89,3 +89,12 @@ def alert_stage(stage_rows: DataFrame, quotes: DataFrame) -> DataFrame:
         ).alias("_alerts"),
     ).where(F.size("_alerts") > 0)
     return flagged.join(days, "eod_date").select("db_extraction_id", "se", "symbol", "eod_date", F.explode("_alerts").alias("alert"))
+
+
+def quote_sanity(quotes: DataFrame) -> DataFrame:
+    """Per unit ``(se, eod_date)``: quotes in total and how many break each alert rule."""
+    rules = _rules()
+    return quotes.groupBy("se", "eod_date").agg(
+        F.count("*").alias("quotes"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules],
+    )

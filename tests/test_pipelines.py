@@ -288,3 +288,40 @@ def test_export_quotes_jdbc_round_trips_the_batch(spark, ctx):
     back = jobs.export_quotes_jdbc(spark, folder)
     assert back.schema == schemas.EOD
     assert_same(spark_rows(back), normalise(expected))
+
+
+def test_pending_reasons(spark, ctx):
+    folder, outs, current = ctx
+    codes = [c.lower() for c in brute.served(folder)]
+    by_unit = collections.defaultdict(list)
+    for o in outs.values():
+        by_unit[(o["se"], o["quote_date"])].append(o)
+    expected = []
+    for uid, se, qd in pending_units_of(brute.table(folder, "file_load_log")):
+        if not any(c in uid.lower() for c in codes) or (se, qd) in current:
+            continue
+        pulls = by_unit.get((se, qd), [])
+        last = max(pulls, key=lambda o: (o["pulled_at"], o["pull_id"])) if pulls else None
+        expected.append((uid, se, qd, len(pulls), last and last["pulled_at"], last["status"] if last else "not_pulled"))
+    assert_same(spark_rows(jobs.pending_reasons(spark, folder)), normalise(expected))
+
+
+def test_quote_sanity(spark, ctx):
+    folder, _, current = ctx
+
+    def lt(a, b):
+        return a is not None and b is not None and a < b
+
+    counts = collections.defaultdict(lambda: [0] * 6)
+    for (se, qd), o in current.items():
+        for q in o["quotes"]:
+            _, _, day, op, hi, lo, cl, vol = brute.typed(se, qd, q)
+            c = counts[(se, day)]
+            c[0] += 1
+            c[1] += lt(hi, lo)
+            c[2] += lt(op, lo) or lt(hi, op)
+            c[3] += lt(cl, lo) or lt(hi, cl)
+            c[4] += None in (op, hi, lo, cl)
+            c[5] += vol is None or vol <= 0
+    expected = [(se, day, *c) for (se, day), c in counts.items()]
+    assert_same(spark_rows(jobs.quote_sanity(spark, folder)), normalise(expected))
