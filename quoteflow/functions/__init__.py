@@ -11,6 +11,7 @@ from quoteflow.functions.dates import (
     in_window,
     is_weekday,
     midnight,
+    ntz_literal,
     parse_day_text,
 )
 from quoteflow.functions.ids import alert_stage_id, canonical_id, id_exchange, unit_id
@@ -29,6 +30,7 @@ __all__ = [
     "is_weekday",
     "mentions",
     "midnight",
+    "ntz_literal",
     "parse_day_text",
     "to_price",
     "to_whole",

@@ -47,6 +47,15 @@ def midnight(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A zone-free timestamp literal with exactly the wall-clock value of ``ts``.
+
+    ``lit`` of a Python datetime goes through the session time zone; text cast to
+    ``timestamp_ntz`` does not.
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_day_text(c: Column | str) -> Column:
     """``yyyyMMdd`` text as a date; NULL when it is not exactly eight digits of a real date."""
     c = _col(c)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.functions import parse_day_text
+from quoteflow.functions import ntz_literal, parse_day_text
 
 _KEY = ["data_package_id", "db_extraction_id"]
 
@@ -28,7 +28,7 @@ def stage_ids(day_texts: DataFrame, day_col: str = "quote_date") -> DataFrame:
 
 def db_log_entries(ids: DataFrame, now: dt.datetime, record_source: str = codes.TODAY_SOURCE) -> DataFrame:
     """Open alert-stage rows, 12 columns, one per ID of ``ids``; dates are the run time."""
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz_literal(now)
     values = {
         "seq_no": F.lit(None).cast("bigint"),
         "load_date": ts,
@@ -74,7 +74,7 @@ def complete_db_log(log: DataFrame, ids: DataFrame, now: dt.datetime) -> DataFra
     done = ids.select("db_extraction_id").dropDuplicates().withColumn("_done", F.lit(True))
     tagged = log.join(done, "db_extraction_id", "left")
     hit = F.coalesce(F.col("_done"), F.lit(False))
-    changes = {"db_processed_flag": F.lit(codes.DONE), "db_processed_date": F.lit(now).cast("timestamp_ntz")}
+    changes = {"db_processed_flag": F.lit(codes.DONE), "db_processed_date": ntz_literal(now)}
     return tagged.select(
         *[F.when(hit, changes[c]).otherwise(F.col(c)).alias(c) if c in changes else F.col(c) for c in schemas.DB_LOG_COLUMNS]
     )

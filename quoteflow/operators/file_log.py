@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.functions import day_text, id_exchange, mentions, midnight, unit_id
+from quoteflow.functions import day_text, id_exchange, mentions, midnight, ntz_literal, unit_id
 from quoteflow.operators.codes import code_mentions
 from quoteflow.operators.ordering import number_rows
 
@@ -36,7 +36,7 @@ def file_log_entries(
     day = midnight(F.col(date_col))
     values = {
         "seq_no": _typed_null("seq_no"),
-        "load_date": F.lit(now).cast("timestamp_ntz"),
+        "load_date": ntz_literal(now),
         "record_source": F.lit(record_source),
         "system_id": F.lit(codes.QUOTE_SYSTEM),
         "data_package_id": F.lit(codes.QUOTE_PACKAGE),
@@ -45,7 +45,7 @@ def file_log_entries(
         "file_modification_date": day,
         "file_extraction_id": unit_id(F.col(date_col), F.col("se")),
         "file_extraction_date": day,
-        "file_read_date": F.lit(now).cast("timestamp_ntz"),
+        "file_read_date": ntz_literal(now),
         "file_processed_flag": F.lit(codes.PENDING),
     }
     return grid.select(
@@ -208,7 +208,7 @@ def upsert_file_log(log: DataFrame, entries: DataFrame, now: dt.datetime) -> Dat
     keys = entries.select(*_KEY).dropDuplicates(_KEY).withColumn("_reopen", F.lit(True))
     tagged = log.join(keys, _KEY, "left")
     hit = F.coalesce(F.col("_reopen"), F.lit(False)) & (F.col("data_package_id") == codes.QUOTE_PACKAGE)
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz_literal(now)
     changes = {
         "load_date": ts,
         "file_read_date": ts,
@@ -238,7 +238,7 @@ def complete_file_log(log: DataFrame, ids: DataFrame, now: dt.datetime) -> DataF
         & (F.col("file_processed_flag") == codes.PENDING)
     )
     hit = F.coalesce(hit, F.lit(False))
-    changes = {"file_processed_flag": F.lit(codes.DONE), "file_processed_date": F.lit(now).cast("timestamp_ntz")}
+    changes = {"file_processed_flag": F.lit(codes.DONE), "file_processed_date": ntz_literal(now)}
     return tagged.select(
         *[F.when(hit, changes[c]).otherwise(F.col(c)).alias(c) if c in changes else F.col(c) for c in schemas.FILE_LOG_COLUMNS]
     )

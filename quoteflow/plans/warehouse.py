@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions import parse_day_text
+from quoteflow.functions import ntz_literal, parse_day_text
 
 # Separator between the parts of a hashed business key or hash diff.
 KEY_SEPARATOR = "||"
@@ -48,7 +48,7 @@ def vault_load_stage(staged: DataFrame, load_date: dt.datetime, record_source: s
         hash_diff(*values).alias("hash_diff"),
     )
     return rows.dropDuplicates(["stock_hk", "eod_date", "hash_diff"]).select(
-        "*", F.lit(load_date).cast("timestamp_ntz").alias("load_date"), F.lit(record_source).alias("record_source")
+        "*", ntz_literal(load_date).alias("load_date"), F.lit(record_source).alias("record_source")
     )
 
 

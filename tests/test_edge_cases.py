@@ -228,3 +228,14 @@ def test_root_attribute_and_any_tag_flatten(spark):
     df = frame(spark, [pull_row(1, "NYSE", "20240314", doc, dt.datetime(2024, 3, 14, 20))], schemas.QUOTE_PULLS)
     assert sorted(r.symbol for r in pulls.flatten_quote_xml(df, row_tag=None).collect()) == ["A", "B"]
     assert [r.symbol for r in pulls.flatten_quote_xml(df).collect()] == ["B"]
+
+
+def test_now_literal_ignores_session_time_zone(spark):
+    from quoteflow.functions import ntz_literal
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert spark.range(1).select(ntz_literal(NOW).alias("t")).first().t == NOW
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
