@@ -336,7 +336,7 @@ def outstanding_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("file_extraction_id", F.lit(None).cast("string"))
     )
     chosen = loading.choose_pulls(units, pulls.pull_outcomes(t.pulls()))
-    return loading.unit_quotes(chosen, t.pulls())
+    return pulls.typed_quotes(pulls.quote_elements(t.pulls(), chosen))
 
 
 # -- loading and stages --------------------------------------------------------------

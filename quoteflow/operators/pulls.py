@@ -171,19 +171,32 @@ def current_unit_pull(outcomes: DataFrame) -> DataFrame:
 
 
 def quote_elements(pulls: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Raw quote rows of the pulls in ``chosen``, found by their copy key.
+    """Raw quote rows of the pulls whose copy key is in ``chosen``, with the pull's
+    ``se``, ``quote_date`` and copy key.
 
-    ``chosen`` comes from :func:`current_pulls` (it carries the copy key of one copy
-    of each pull); its other columns are carried onto every quote row, so a pull
-    chosen by two units yields its quotes once per unit. Only the chosen documents
-    are parsed here, and the payload side is joined, never grouped.
+    Documents are matched with a left semi join, so the payload side is always the
+    streamed side: Spark can only build the right side of a semi join, and no
+    runtime estimate can make it broadcast documents. Only the chosen documents are
+    parsed here.
     """
-    docs = with_copy_key(pulls).select(*COPY_KEY, "payload")
-    picked = docs.join(chosen, COPY_KEY).drop(*COPY_KEY)
+    docs = with_copy_key(pulls).select(*COPY_KEY, "se", "quote_date", "payload")
+    picked = docs.join(chosen.select(*COPY_KEY), COPY_KEY, "left_semi")
     parsed = parse_quote_documents(picked).drop("payload", "status", "message", "quote_count")
     return parsed.select(*[c for c in parsed.columns if c != "quotes"], F.inline("quotes"))
 
 
+# Most rows a chosen-unit list may have to be broadcast; larger lists are shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
+
+    Meant for small saved tables, whose count Parquet answers from file footers.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def typed_quotes(rows: DataFrame, se_col: str = "se", day_col: str = "quote_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight staging columns from raw quote rows; exchange and date come from the request.
 

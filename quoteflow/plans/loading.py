@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.operators.pulls import COPY_KEY, current_pulls, pull_outcomes, quote_elements, typed_quotes, unit_pulls
+from quoteflow.operators.pulls import COPY_KEY, broadcast_if_small, current_pulls, pull_outcomes, quote_elements, typed_quotes, unit_pulls
 from quoteflow.sources.store import Workspace, replace_table
 from quoteflow.sources.tables import read_table
 
@@ -56,10 +56,18 @@ def quotes_for_units(units: DataFrame, pulls: DataFrame) -> DataFrame:
     return choose_pulls(units, pull_outcomes(pulls)).drop(*COPY_KEY)
 
 
-def unit_quotes(chosen: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Typed quotes of the chosen pulls; exchange and date come from the unit."""
-    rows = quote_elements(pulls, chosen.select(*COPY_KEY, "se", "quote_date", "file_extraction_id"))
-    return typed_quotes(rows)
+def unit_quotes(chosen: DataFrame, pulls: DataFrame, saved: bool = False) -> DataFrame:
+    """Typed quotes of the chosen pulls, once per unit that chose each pull.
+
+    A unit's exchange and date equal its pull's, which is how it was matched. When
+    ``saved`` (the choice was written and counting it is cheap) the unit list is
+    broadcast behind a row-count check; otherwise it is joined as Spark plans it.
+    """
+    rows = quote_elements(pulls, chosen)
+    units = chosen.select(*COPY_KEY, "file_extraction_id")
+    if saved:
+        units = broadcast_if_small(units)
+    return typed_quotes(rows.join(units, COPY_KEY))
 
 
 @dataclasses.dataclass
@@ -102,7 +110,7 @@ def load_units(
     choose_pulls(units, outcomes).write.parquet(choice_path)
     chosen = units.sparkSession.read.parquet(choice_path)
     staging = staging or workspace.path("staging", "eod")
-    staged = replace_table(unit_quotes(chosen, pulls), staging, schemas.EOD)
+    staged = replace_table(unit_quotes(chosen, pulls, saved=True), staging, schemas.EOD)
     report = workspace.fresh("pending_report")
     unloadable_units(units, outcomes).write.parquet(report)
     unloaded = units.sparkSession.read.parquet(report)

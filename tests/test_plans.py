@@ -58,3 +58,10 @@ def test_log_filters_reach_the_scan(spark):
 def test_each_document_is_parsed_once_per_pass(spark):
     text = plan_text(jobs.current_unit_pull(spark, tables_dir("sf0.01")), "simple")
     assert text.count("from_xml(") == 1
+
+
+@pytest.mark.parametrize("name", ["current_unit_quotes", "outstanding_quotes", "repeated_symbols"])
+def test_documents_are_joined_only_as_the_streamed_side(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, tables_dir("sf0.01")), "simple")
+    payload_joins = [line for line in text.splitlines() if "HashJoin" in line and "_source_file" in line]
+    assert payload_joins and all("LeftSemi" in line and "BuildRight" in line for line in payload_joins)
