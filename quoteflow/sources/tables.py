@@ -103,35 +103,45 @@ def served_exchanges(markets: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one run, read from a folder of Parquet files."""
+    """The input tables of one run, read from a folder of Parquet tables.
+
+    Each table's DataFrame is built once per instance and reused, so repeated use in
+    one plan is the same scan (and Spark can reuse its exchanges).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames: dict[tuple, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
+    def _once(self, key: tuple, build) -> DataFrame:
+        if key not in self._frames:
+            self._frames[key] = build()
+        return self._frames[key]
+
     def file_log(self) -> DataFrame:
-        return read_file_log(self.spark, self.path("file_load_log"))
+        return self._once(("file_load_log",), lambda: read_file_log(self.spark, self.path("file_load_log")))
 
     def db_log(self) -> DataFrame:
-        return read_db_log(self.spark, self.path("db_load_log"))
+        return self._once(("db_load_log",), lambda: read_db_log(self.spark, self.path("db_load_log")))
 
     def holidays(self) -> DataFrame:
-        return read_holidays(self.spark, self.path("bank_holidays"))
+        return self._once(("holidays",), lambda: read_holidays(self.spark, self.path("bank_holidays")))
 
     def raw_holidays(self) -> DataFrame:
-        return read_table(self.spark, self.path("bank_holidays"), schemas.BANK_HOLIDAYS)
+        return self._once(("bank_holidays",), lambda: read_table(self.spark, self.path("bank_holidays"), schemas.BANK_HOLIDAYS))
 
     def markets(self) -> DataFrame:
-        return read_markets(self.spark, self.path("markets"))
+        return self._once(("markets",), lambda: read_markets(self.spark, self.path("markets")))
 
     def served(self) -> DataFrame:
-        return served_exchanges(self.markets())
+        return self._once(("served",), lambda: served_exchanges(self.markets()))
 
     def pulls(self, spread: bool = True) -> DataFrame:
-        return read_pulls(self.spark, self.path("quote_pulls"), spread=spread)
+        return self._once(("quote_pulls", spread), lambda: read_pulls(self.spark, self.path("quote_pulls"), spread=spread))
 
     def logins(self) -> DataFrame:
-        return read_logins(self.spark, self.path("login_replies"))
+        return self._once(("login_replies",), lambda: read_logins(self.spark, self.path("login_replies")))
