@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(*module_names: str) -> None:
-    """Pickle the named modules by value in every Python task built afterwards."""
+    """Pickle the named modules (packages include their submodules) by value in every
+    Python task built afterwards."""
     for name in module_names:
         module = sys.modules.get(name)
         if module is not None:

@@ -163,7 +163,7 @@ def parse_quote_documents_any_tag(
         ]
     )
 
-    ship_with_tasks("quoteflow.codes", "quoteflow.sources.xml")
+    ship_with_tasks("quoteflow")
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
