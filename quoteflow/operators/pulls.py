@@ -9,8 +9,8 @@ Payloads are large, so the plans here move only compact columns through shuffles
 copies are told apart by their physical position, unit choices are aggregations
 with map-side partial aggregation (a unit holding a large share of all pulls, such
 as a retry storm, is pre-aggregated on every executor before it meets in one task),
-and documents are joined back to the chosen pulls by ``pull_id`` before they are
-parsed a second time.
+and only the chosen documents are parsed a second time, found by the file and row
+of their first copy with a semi join that keeps the payload side streamed.
 """
 
 from __future__ import annotations
