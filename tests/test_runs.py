@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.plans.backfill import run_backfill
@@ -134,3 +135,17 @@ def test_stream_sink_reads_empty_before_first_batch(spark):
     sink = os.path.join(tempfile.mkdtemp(prefix="quoteflow-sink-"), "sink")
     assert stream.read_stream_quotes(spark, sink).count() == 0
     assert stream.read_quarantine(spark, sink).count() == 0
+
+
+def test_replayed_micro_batch_replaces_its_own_output(spark):
+    sink = os.path.join(tempfile.mkdtemp(prefix="quoteflow-replay-"), "sink")
+    ingest = stream.ingest_batch(sink)
+    doc = quote_doc('<QUOTE Symbol="A" Close="1"/>', '<QUOTE Symbol="A" Close="1"/>')
+    rows = [pull_row(1, "NYSE", "20240314", doc, dt.datetime(2024, 3, 14, 22)), pull_row(2, "NYSE", "20240313", "<RESPONSE", dt.datetime(2024, 3, 14, 1))]
+    batch = frame(spark, rows + rows[:1], schemas.QUOTE_PULLS).select(
+        "*", F.lit("f").alias("_source_file"), F.monotonically_increasing_id().alias("_source_row")
+    )
+    for _ in range(3):
+        ingest(batch, 0)
+    assert stream.read_stream_quotes(spark, sink).count() == 2
+    assert [(r.pull_id, r.reason) for r in stream.read_quarantine(spark, sink).collect()] == [(2, "not_xml")]
