@@ -1,0 +1 @@
+"""Readers and writers: tables, XML documents, the quote service, JDBC and job state."""

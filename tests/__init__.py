@@ -1,0 +1 @@
+"""Tests of the quoteflow library."""
