@@ -52,16 +52,19 @@ def _workspace(spark: SparkSession, job: str) -> Workspace:
 
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days of the backfill window before ``as_of``; none when no exchange is served."""
     t, p = _setup(spark, tables_dir)
     return calendar.date_spine(spark, p.as_of, p.days_back, t.served())
 
 
 def today_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each served exchange with ``as_of`` when ``as_of`` trades."""
     t, p = _setup(spark, tables_dir)
     return calendar.today_candidates(t.served(), t.holidays(), p.as_of)
 
 
 def weekdays_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extraction-log rows whose unit date falls Monday to Friday."""
     t, _ = _setup(spark, tables_dir)
     return calendar.weekdays_only(t.file_log(), "file_extraction_date").select(
         "seq_no", "file_extraction_id", "file_extraction_date"
@@ -69,16 +72,19 @@ def weekdays_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclude_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window days that are not closures (``NOT IN`` semantics)."""
     t, p = _setup(spark, tables_dir)
     return calendar.exclude_holidays(calendar.date_spine(spark, p.as_of, p.days_back), t.holidays())
 
 
 def trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays of the window that are not closures."""
     t, p = _setup(spark, tables_dir)
     return calendar.trading_days(calendar.date_spine(spark, p.as_of, p.days_back), t.holidays())
 
 
 def holiday_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closure list cut to dates."""
     t, _ = _setup(spark, tables_dir)
     return t.holidays()
 
@@ -91,26 +97,31 @@ def _grid(t: Tables, p: RunParams) -> DataFrame:
 
 
 def file_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending log rows for every served exchange and trading day of the window."""
     t, p = _setup(spark, tables_dir)
     return file_log.file_log_entries(_grid(t, p), p.now, codes.BACKFILL_SOURCE)
 
 
 def read_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extraction log read with its fixed schema."""
     t, _ = _setup(spark, tables_dir)
     return t.file_log()
 
 
 def log_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending rows of the quote package."""
     t, _ = _setup(spark, tables_dir)
     return file_log.log_by_status(t.file_log(), codes.QUOTE_PACKAGE, codes.PENDING)
 
 
 def log_for_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows whose ID mentions ``NYSE`` (substring, any case)."""
     t, _ = _setup(spark, tables_dir)
     return file_log.log_for_exchange(t.file_log(), "NYSE")
 
 
 def date_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date fields the jobs derive from each log row."""
     t, p = _setup(spark, tables_dir)
     log = t.file_log()
     return log.select(
@@ -125,6 +136,7 @@ def date_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ID building, substring matching and NULL logic on each log row."""
     t, _ = _setup(spark, tables_dir)
     log = t.file_log()
     canonical = canonical_id("file_extraction_date", "file_extraction_id")
@@ -144,26 +156,31 @@ def _candidates(t: Tables, p: RunParams) -> DataFrame:
 
 
 def exclude_logged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window candidates without a quote-package row of the same ID and date."""
     t, p = _setup(spark, tables_dir)
     return file_log.exclude_logged(_candidates(t, p), t.file_log())
 
 
 def exclude_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window candidates not yet done under any ID naming the exchange."""
     t, p = _setup(spark, tables_dir)
     return file_log.exclude_processed(_candidates(t, p), t.file_log(), t.served(), match=p.match)
 
 
 def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending log rows for the trading days the log is missing."""
     t, p = _setup(spark, tables_dir)
     return backfill_plan.plan_backfill(t.file_log(), t.holidays(), t.served(), p)
 
 
 def order_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The planned days numbered oldest first."""
     t, p = _setup(spark, tables_dir)
     return file_log.order_plan(backfill_plan.plan_backfill(t.file_log(), t.holidays(), t.served(), p))
 
 
 def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with the backfill plan appended, saved as a new snapshot."""
     t, p = _setup(spark, tables_dir)
     log = file_log_table(_workspace(spark, "append_log"), t.path("file_load_log"))
     current = log.read()
@@ -171,32 +188,38 @@ def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NYSE's pending units numbered in ID order."""
     t, _ = _setup(spark, tables_dir)
     return file_log.pending_units(t.file_log(), "NYSE")
 
 
 def oldest_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest pending date and smallest pending ID, each on its own."""
     t, _ = _setup(spark, tables_dir)
     return file_log.oldest_pending(t.file_log())
 
 
 def next_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The oldest pending unit, or no row."""
     t, _ = _setup(spark, tables_dir)
     return file_log.next_unit(file_log.oldest_pending(t.file_log()))
 
 
 def oldest_pending_per_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each served exchange's oldest pending unit."""
     t, _ = _setup(spark, tables_dir)
     return file_log.oldest_pending_per_exchange(t.file_log(), t.served())
 
 
 def upsert_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with today's units inserted or reopened."""
     t, p = _setup(spark, tables_dir)
     entries = today_plan.today_entries(t.served(), t.holidays(), p)
     return file_log.upsert_file_log(t.file_log(), entries, p.now)
 
 
 def register_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's quote rows after registering or reopening them, saved as a new snapshot."""
     t, p = _setup(spark, tables_dir)
     log = file_log_table(_workspace(spark, "register_today"), t.path("file_load_log"))
     served = t.served()
@@ -214,6 +237,7 @@ def _loadable_ids(t: Tables) -> DataFrame:
 
 
 def complete_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with every loadable pending unit marked done."""
     t, p = _setup(spark, tables_dir)
     return file_log.complete_file_log(t.file_log(), _loadable_ids(t), p.now)
 
@@ -228,21 +252,25 @@ def _completed_days(t: Tables) -> DataFrame:
 
 
 def db_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert-stage rows for the dates that completing the loadable units covers."""
     t, p = _setup(spark, tables_dir)
     return db_log.db_log_entries(db_log.stage_ids(_completed_days(t)), p.now)
 
 
 def upsert_db_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert-stage log with those dates opened."""
     t, p = _setup(spark, tables_dir)
     return db_log.upsert_db_log(t.db_log(), db_log.db_log_entries(db_log.stage_ids(_completed_days(t)), p.now))
 
 
 def complete_db_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert-stage log with those dates closed."""
     t, p = _setup(spark, tables_dir)
     return db_log.complete_db_log(t.db_log(), db_log.stage_ids(_completed_days(t)), p.now)
 
 
 def open_alert_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert-stage runs opened and never closed."""
     t, _ = _setup(spark, tables_dir)
     return db_log.open_alert_stages(t.db_log())
 
@@ -251,11 +279,13 @@ def open_alert_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pulls with copies removed."""
     t, _ = _setup(spark, tables_dir)
     return pulls.dedupe_pulls(t.pulls())
 
 
 def classify_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct pull's status; unusable pulls are also written to a quarantine."""
     t, _ = _setup(spark, tables_dir)
     ws = _workspace(spark, "classify_pulls")
     classified = pulls.classify_pulls(t.pulls())
@@ -265,66 +295,79 @@ def classify_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def login_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token, message and success of each login reply."""
     t, _ = _setup(spark, tables_dir)
     return reports.login_tokens(t.logins())
 
 
 def login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins without a usable token, with the pulls that used them."""
     t, _ = _setup(spark, tables_dir)
     return reports.login_failures(t.logins(), t.pulls(spread=False))
 
 
 def flatten_quote_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw attribute text of every quote element of every usable pull."""
     t, _ = _setup(spark, tables_dir)
     return pulls.flatten_quote_xml(t.pulls()).select(*pulls.flat_text_columns())
 
 
 def project_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote elements of every usable pull, typed."""
     t, _ = _setup(spark, tables_dir)
     return pulls.project_quotes(pulls.flatten_quote_xml(t.pulls()))
 
 
 def current_unit_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's current pull with its pull counts."""
     t, _ = _setup(spark, tables_dir)
     return pulls.current_unit_pull(pulls.pull_outcomes(t.pulls()))
 
 
 def current_unit_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed quotes of each unit's current pull."""
     t, _ = _setup(spark, tables_dir)
     return pulls.current_unit_quotes(t.pulls())
 
 
 def pull_attempts_per_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit: pulls, usable pulls, pulls without response, and their times."""
     t, _ = _setup(spark, tables_dir)
     return reports.pull_attempts_per_unit(pulls.pull_outcomes(t.pulls()))
 
 
 def restated_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units whose usable pulls hold different versions of the day."""
     t, _ = _setup(spark, tables_dir)
     return reports.restated_units(t.pulls())
 
 
 def repeated_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols occurring more than once in a unit's current document."""
     t, _ = _setup(spark, tables_dir)
     return reports.repeated_symbols(t.pulls())
 
 
 def quote_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute values that are present but do not convert to numbers."""
     t, _ = _setup(spark, tables_dir)
     return reports.quote_conversion_failures(t.pulls())
 
 
 def empty_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units whose current document is empty, marked by whether the date trades."""
     t, _ = _setup(spark, tables_dir)
     return reports.empty_days(pulls.pull_outcomes(t.pulls()), t.holidays())
 
 
 def quotes_for_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending unit matched to its current usable pull."""
     t, _ = _setup(spark, tables_dir)
     return loading.quotes_for_units(file_log.pending_quote_units(t.file_log()), t.pulls())
 
 
 def outstanding_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes of every outstanding unit: planned days plus units already pending."""
     t, p = _setup(spark, tables_dir)
     log, served = t.file_log(), t.served()
     planned = backfill_plan.plan_backfill(log, t.holidays(), served, p)
@@ -343,12 +386,14 @@ def outstanding_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged batch of every pending unit's current quotes."""
     t, _ = _setup(spark, tables_dir)
     ws = _workspace(spark, "load_units")
     return loading.load_units(file_log.pending_quote_units(t.file_log()), t.pulls(), ws).staged
 
 
 def replace_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table after replacing it with the batch."""
     t, _ = _setup(spark, tables_dir)
     ws = _workspace(spark, "replace_staging")
     return loading.load_units(file_log.pending_quote_units(t.file_log()), t.pulls(), ws).staged
@@ -369,6 +414,7 @@ def export_quotes_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load stage's output for the batch; its units are completed afterwards."""
     t, p = _setup(spark, tables_dir)
     ws = _workspace(spark, "run_load_stage")
     log = file_log_table(ws, t.path("file_load_log"))
@@ -377,21 +423,25 @@ def run_load_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extraction log after a backfill run."""
     t, p = _setup(spark, tables_dir)
     return backfill_plan.run_backfill(t, _workspace(spark, "run_backfill"), p).log
 
 
 def run_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extraction log after today's run."""
     t, p = _setup(spark, tables_dir)
     return today_plan.run_today(t, _workspace(spark, "run_today"), p).log
 
 
 def run_alert_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert-stage log after today's run."""
     t, p = _setup(spark, tables_dir)
     return today_plan.run_today(t, _workspace(spark, "run_alert_stage"), p).db_log
 
 
 def run_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extraction log after a backfill followed by today's run."""
     t, p = _setup(spark, tables_dir)
     return cycle_plan.run_cycle(t, _workspace(spark, "run_cycle"), p).log
 
@@ -400,36 +450,43 @@ def run_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stuck_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending units without a usable document, with their latest attempt."""
     t, _ = _setup(spark, tables_dir)
     return reports.stuck_units(t.file_log(), pulls.pull_outcomes(t.pulls()))
 
 
 def late_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Done units that received newer usable documents after completion."""
     t, _ = _setup(spark, tables_dir)
     return reports.late_restatements(t.file_log(), pulls.pull_outcomes(t.pulls()))
 
 
 def unit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every served exchange and trading day of the window."""
     t, p = _setup(spark, tables_dir)
     return reports.unit_coverage(t.file_log(), _grid(t, p), pulls.pull_outcomes(t.pulls()))
 
 
 def ambiguous_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote IDs that name two or more served exchanges."""
     t, _ = _setup(spark, tables_dir)
     return reports.ambiguous_unit_ids(t.file_log(), t.served())
 
 
 def plan_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served exchanges whose whole plan a NULL date empties."""
     t, _ = _setup(spark, tables_dir)
     return reports.plan_blockers(t.file_log(), t.holidays(), t.served())
 
 
 def log_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per served exchange, mismatches between the log and the landed documents."""
     t, _ = _setup(spark, tables_dir)
     return reports.log_landing_reconciliation(t.file_log(), t.served(), pulls.pull_outcomes(t.pulls()))
 
 
 def pending_backlog_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per served exchange, the size and age of its pending queue."""
     t, p = _setup(spark, tables_dir)
     return reports.pending_backlog_by_exchange(t.file_log(), t.served(), p.as_of, p.days_back)
 
