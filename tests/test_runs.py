@@ -149,3 +149,48 @@ def test_replayed_micro_batch_replaces_its_own_output(spark):
         ingest(batch, 0)
     assert stream.read_stream_quotes(spark, sink).count() == 2
     assert [(r.pull_id, r.reason) for r in stream.read_quarantine(spark, sink).collect()] == [(2, "not_xml")]
+
+
+class _FlakyService:
+    """A made-up service: logs in, answers one exchange, times out for the other."""
+
+    def login(self, username, password):
+        return 200, '<LOGIN Message="Success" Token="t"/>'
+
+    def quotes(self, token, exchange, quote_date):
+        if exchange == "NASDAQ":
+            raise TimeoutError("read timeout after 120 s")
+        return 200, quote_doc(f'<QUOTE Symbol="{exchange}" Close="1"/>')
+
+
+def test_fetch_lands_failures_as_pulls(spark):
+    from quoteflow.operators.pulls import classify_pulls
+    from quoteflow.sources.transport import fetch_payloads
+
+    units = spark.createDataFrame(
+        [("NYSE", "20240314", "20240314-00:00:00NYSE"), ("NASDAQ", "20240314", "20240314-00:00:00NASDAQ")],
+        "se string, quote_date string, file_extraction_id string",
+    )
+    landing = os.path.join(tempfile.mkdtemp(prefix="quoteflow-fetch-"), "landing")
+    landed = fetch_payloads(units, _FlakyService, ("user", "secret"), landing, partitions=2)
+    rows = {r.se: r for r in landed.collect()}
+    assert rows["NASDAQ"].payload is None and rows["NASDAQ"].fetch_error.startswith("TimeoutError")
+    assert rows["NYSE"].http_status == 200 and "secret" not in str(rows["NYSE"])
+    statuses = {r.se: r.status for r in classify_pulls(landed).collect()}
+    assert statuses == {"NYSE": "quotes", "NASDAQ": "no_response"}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from quoteflow.operators import pulls as pull_ops
+    from quoteflow.sources.tables import read_pulls, table_path
+    from tests.conftest import tables_dir
+
+    location = table_path(tables_dir("odd"), "quote_pulls")
+    baseline = spark_rows(pull_ops.current_unit_quotes(read_pulls(spark, location, spread=False)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert spark_rows(pull_ops.current_unit_quotes(read_pulls(spark, location))) == baseline
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
