@@ -5,7 +5,8 @@
     python -m quoteflow today    --tables DIR
     python -m quoteflow stream   --landing DIR --sink DIR --checkpoint DIR
 
-State goes under the session's ``spark.checkpoint.dir``. Prints the units left
+State goes under the session's ``spark.checkpoint.dir``. The web UI stays off unless
+``spark.ui.enabled`` is set when submitting. Prints the units left
 pending and why (batch runs) or the current quote count (stream).
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from quoteflow.plans.backfill import run_backfill
@@ -48,7 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint")
     parser.add_argument("--every", help="run the stream on this interval instead of draining once")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"quoteflow-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"quoteflow-{args.command}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.command == "stream":
         query = start_quote_stream(
             spark, args.landing, args.sink, args.checkpoint, available_now=args.every is None, interval=args.every or "1 hour"
