@@ -165,8 +165,11 @@ class _FlakyService:
 
 def test_fetch_lands_failures_as_pulls(spark):
     from quoteflow.operators.pulls import classify_pulls
+    from quoteflow.sources.shipping import ship_with_tasks
     from quoteflow.sources.transport import fetch_payloads
 
+    ship_with_tasks(__name__)
+
     units = spark.createDataFrame(
         [("NYSE", "20240314", "20240314-00:00:00NYSE"), ("NASDAQ", "20240314", "20240314-00:00:00NASDAQ")],
         "se string, quote_date string, file_extraction_id string",
