@@ -168,7 +168,7 @@ def test_fetch_lands_failures_as_pulls(spark):
     from quoteflow.sources.shipping import ship_with_tasks
     from quoteflow.sources.transport import fetch_payloads
 
-    ship_with_tasks(__name__)
+    ship_with_tasks(__name__.split(".")[0])
 
     units = spark.createDataFrame(
         [("NYSE", "20240314", "20240314-00:00:00NYSE"), ("NASDAQ", "20240314", "20240314-00:00:00NASDAQ")],
