@@ -285,12 +285,17 @@ def dedupe_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct pull's status; unusable pulls are also written to a quarantine."""
+    """Each distinct pull's status; unusable pulls are also written to a quarantine.
+
+    Documents are parsed once: the compact classification is saved, and both the
+    quarantine and the result are read from it.
+    """
     t, _ = _setup(spark, tables_dir)
     ws = _workspace(spark, "classify_pulls")
-    classified = pulls.classify_pulls(t.pulls())
-    location = ws.path("quarantine")
-    classified.where(~pulls.is_usable()).write.parquet(location)
+    status_path = ws.path("pull_status")
+    pulls.classify_pulls(t.pulls()).write.parquet(status_path)
+    classified = spark.read.parquet(status_path)
+    classified.where(~pulls.is_usable()).write.parquet(ws.path("quarantine"))
     return classified.select("pull_id", "se", "quote_date", "pulled_at", "status", "quote_count", "message")
 
 
