@@ -16,6 +16,7 @@ from quoteflow import schemas
 from quoteflow.plans.backfill import run_backfill
 from quoteflow.plans.cycle import run_cycle
 from quoteflow.plans.params import RunParams
+from quoteflow.plans.stages import read_stage_table, run_load_stage
 from quoteflow.sources.store import Workspace
 from quoteflow.sources.tables import Tables
 from quoteflow.streaming import pulls as stream
@@ -86,7 +87,7 @@ def test_failed_stage_leaves_flags_and_rerun_converges(spark, folder):
     fresh = run_backfill(tables, Workspace(spark, tempfile.mkdtemp()), PARAMS)
     assert spark_rows(rerun.log) == spark_rows(fresh.log)
     assert rerun.log.count() == rerun.log.select("data_package_id", "file_extraction_id").distinct().count()
-    output = spark.read.parquet(ws.path("stage_output", "quotes"))
+    output = read_stage_table(spark, ws.path("stage_output", "quotes"), schemas.EOD)
     assert output.count() == 2
 
 
@@ -197,3 +198,25 @@ def test_results_do_not_depend_on_partitioning(spark):
             assert spark_rows(pull_ops.current_unit_quotes(read_pulls(spark, location))) == baseline
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_unit_restated_to_empty_replaces_its_stage_output(spark):
+    import decimal
+
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="quoteflow-stage-"))
+    log = ws.snapshots("file_load_log", schemas.FILE_LOG)
+    log.commit(frame(spark, [log_row("20240314-00:00:00NYSE", dt.date(2024, 3, 14), "N"), log_row("20240313-00:00:00NYSE", dt.date(2024, 3, 13), "N", seq=1)], schemas.FILE_LOG))
+    quote = dict(se="NYSE", symbol="A", open=None, high=None, low=None, close=decimal.Decimal("1.0000"), volume=5)
+    staged = frame(spark, [dict(quote, eod_date=dt.date(2024, 3, 14)), dict(quote, eod_date=dt.date(2024, 3, 13))], schemas.EOD)
+    both = spark.createDataFrame(
+        [("20240314-00:00:00NYSE", "NYSE", "20240314"), ("20240313-00:00:00NYSE", "NYSE", "20240313")],
+        "file_extraction_id string, se string, quote_date string",
+    )
+    run_load_stage(staged, both, log, ws, NOW)
+    location = ws.path("stage_output", "quotes")
+    assert read_stage_table(spark, location, schemas.EOD).count() == 2
+    restated = both.where("quote_date = '20240314'")
+    result = run_load_stage(spark.createDataFrame([], schemas.EOD), restated, log, ws, NOW)
+    assert result.output.count() == 0
+    left = read_stage_table(spark, location, schemas.EOD).collect()
+    assert [r.eod_date for r in left] == [dt.date(2024, 3, 13)]
