@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import decontamination, labelled, near_duplicates, packing, quality, repeated_passages, secret_scan, toxicity
+from quoteflow.llm import (
+    decontamination,
+    labelled,
+    language_model,
+    line_templates,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+)
 from quoteflow.llm.tables import read_corpus
 
 
@@ -69,3 +81,23 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("h.items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("h")).alias("contaminated"),
     )
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth vector."""
+    embeddings = read_corpus(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.filter("vec_id % 20 = 0"))
+
+
+def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    cleaned = line_templates.drop_recurring_lines(read_corpus(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_dropped", "text")
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every whole document. One fold of seven is held out from learning."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    held_out = labelled.fold(F.col("doc_id"), 7) == 2
+    scored = language_model.score_documents(documents, documents.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -90,10 +90,10 @@ def learn_chain(present: np.ndarray, targets: np.ndarray, categories: list[str],
     fold = np.arange(len(present)) % FOLDS
     for target in targets.T:
         features = np.column_stack([inputs, np.ones(len(inputs))])
-        weights.append(fit_logistic(features, target, penalty=0.3))
+        weights.append(fit_logistic(features, target, penalty=1.0))
         unseen = np.zeros(len(target))
         for k in range(FOLDS):
-            unseen[fold == k] = sigmoid(features[fold == k] @ fit_logistic(features[fold != k], target[fold != k], penalty=0.3))
+            unseen[fold == k] = sigmoid(features[fold == k] @ fit_logistic(features[fold != k], target[fold != k], penalty=1.0))
         inputs = np.column_stack([inputs, unseen])
     return ToxicityChain(categories, vocabulary, weights)
 
