@@ -25,7 +25,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit_logistic(features: np.ndarray, target: np.ndarray, penalty: float, steps: int = 12) -> np.ndarray:
+def fit_logistic(features: np.ndarray, target: np.ndarray, penalty: float, steps: int = 8) -> np.ndarray:
     """Weights of a logistic regression with squared penalty, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(steps):

@@ -20,7 +20,7 @@ from quoteflow.llm.labelled import fit_logistic, sample_labelled, sigmoid
 from quoteflow.llm.words import ALPHANUMERIC, Words, find_words, slices, word_hashes
 
 #: Words that each category's model looks at, and the documents a word has to occur in.
-WORDS_PER_CATEGORY = 100
+WORDS_PER_CATEGORY = 200
 LEAST_DOCUMENTS = 5
 #: Besides whole words, their first bytes count: they catch inflected and compound forms.
 BEGINNINGS = (4, 5, 6, 7)
