@@ -61,7 +61,7 @@ class TextEncoder:
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in set(words).difference(known):
             known[word] = self._ids(" " + word)
         return b"".join(chain((self._ids(first),), map(known.__getitem__, words)))
 
