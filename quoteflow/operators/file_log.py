@@ -140,7 +140,7 @@ def pending_units(log: DataFrame, exchange: str, match: str = "contains") -> Dat
     rows = log_for_exchange(log_by_status(log), exchange, match).select(
         day_text("file_extraction_date").alias("file_extraction_date"), "file_extraction_id"
     )
-    return number_rows(rows, ["file_extraction_id"]).select("position", "file_extraction_date", "file_extraction_id")
+    return number_rows(rows, ["file_extraction_id"], F.substring("file_extraction_id", 1, 8)).select("position", "file_extraction_date", "file_extraction_id")
 
 
 def oldest_pending(log: DataFrame, exchange: str | None = None, match: str = "contains") -> DataFrame:

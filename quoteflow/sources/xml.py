@@ -16,9 +16,10 @@ Each document gets a status:
 
 ``quotes`` and ``empty`` documents are *usable*: they stand for the unit's day.
 
-``from_xml`` needs tag names. :func:`parse_quote_documents_any_tag` covers documents
-whose quote elements carry other tags, with the standard library parser inside
-``mapInPandas``.
+Every child element of a container is a quote, whatever its tag, and names are compared
+without namespace. ``from_xml`` needs tag names and accepts text after the root, so
+documents with other tags, or whose end isn't plainly that of the root, are read by the
+standard library parser in Arrow batches; all others pass it by as NULL.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +43,10 @@ QUOTE_TEXT_TYPE = T.StructType([T.StructField(name, T.StringType(), True) for na
 QUOTES_TYPE = T.ArrayType(QUOTE_TEXT_TYPE, containsNull=False)
 
 # Options that keep attribute text exactly as written (after entity decoding).
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "ignoreNamespace": "true"}
+
+# Where from_xml puts elements that the schema doesn't name.
+_OTHER_ELEMENTS = "xs_any"
 
 # Columns every parse adds.
 PARSED_COLUMNS = ("status", "message", "quote_count", "quotes")
@@ -66,7 +71,7 @@ def _element_type() -> str:
 def quote_document_schema(container_tag: str = "QUOTES", row_tag: str = "QUOTE") -> str:
     """DDL of the parsed document: the containers, the root message and the corrupt marker."""
     return (
-        f"{container_tag} array<struct<{row_tag}:array<{_element_type()}>>>, "
+        f"{container_tag} array<struct<{row_tag}:array<{_element_type()}>,{_OTHER_ELEMENTS}:array<string>>>, "
         "_Message string, _corrupt_record string"
     )
 
@@ -81,6 +86,27 @@ def _status(payload: Column, well_formed: Column, has_container: Column, quote_c
     )
 
 
+def _ends_with_root(payload: Column) -> Column:
+    """Whether the text ends with the only end tag of its root, so nothing follows the root."""
+    root = F.regexp_extract(payload, r"^\s*(?:<\?[^<>]*\?>\s*)?<([^\s<>/!?]+)", 1)
+    text, end = F.rtrim(F.translate(payload, "\r\n\t", "   ")), F.concat(F.lit("</"), root, F.lit(">"))
+    return (root != "") & (F.instr(text, end) == F.length(text) - F.length(end) + 1)
+
+
+def _read_exactly(payload: Column, container_tag: str) -> Column:
+    """``status``, ``message`` and ``quotes`` by the standard library parser; NULL for NULL."""
+    ship_with_tasks("quoteflow")
+
+    def read(payloads: pa.Array) -> pa.Array:
+        found = [None if p is None else _parse_any_tag(p, container_tag) for p in payloads.to_pylist()]
+        rows = [r and dict(zip(("status", "message", "quotes"), r, strict=True)) for r in found]
+        quote = pa.struct([(f, pa.string()) for f in QUOTE_TEXT_FIELDS])
+        return pa.array(rows, pa.struct([("status", pa.string()), ("message", pa.string()), ("quotes", pa.list_(quote))]))
+
+    result = T.StructType().add("status", "string").add("message", "string").add("quotes", QUOTES_TYPE)
+    return F.arrow_udf(read, result)(payload)
+
+
 def parse_quote_documents(
     df: DataFrame,
     payload_col: str = "payload",
@@ -108,13 +134,16 @@ def parse_quote_documents(
             lambda q: F.struct(*[q[f"_{a}"].alias(f) for a, f in zip(QUOTE_ATTRIBUTES, QUOTE_TEXT_FIELDS)]),
         ),
     ).otherwise(F.array().cast(QUOTES_TYPE))
-    quote_count = F.size(quotes)
+    other_tags = F.exists(containers, lambda c: F.size(c[_OTHER_ELEMENTS]) > 0)
+    odd = well_formed & (F.coalesce(other_tags, F.lit(False)) | ~_ends_with_root(payload))
+    exact = F.col("_exact")
     return (
-        parsed.withColumn("quotes", quotes)
-        .withColumn("quote_count", quote_count.cast("int"))
-        .withColumn("status", _status(payload, well_formed, has_container, F.col("quote_count")))
-        .withColumn("message", F.when(well_formed, F.col("_doc._Message")))
-        .drop("_doc")
+        parsed.withColumn("_exact", _read_exactly(F.when(odd, payload), container_tag))
+        .withColumn("quotes", F.when(exact.isNotNull(), exact["quotes"]).otherwise(quotes))
+        .withColumn("quote_count", F.size("quotes").cast("int"))
+        .withColumn("status", F.coalesce(exact["status"], _status(payload, well_formed, has_container, F.col("quote_count"))))
+        .withColumn("message", F.when(exact.isNotNull(), exact["message"]).when(well_formed, F.col("_doc._Message")))
+        .drop("_doc", "_exact")
     )
 
 

@@ -227,7 +227,42 @@ def test_root_attribute_and_any_tag_flatten(spark):
     doc = '<RESPONSE><QUOTES><Q Symbol="A"/><QUOTE Symbol="B"/></QUOTES></RESPONSE>'
     df = frame(spark, [pull_row(1, "NYSE", "20240314", doc, dt.datetime(2024, 3, 14, 20))], schemas.QUOTE_PULLS)
     assert sorted(r.symbol for r in pulls.flatten_quote_xml(df, row_tag=None).collect()) == ["A", "B"]
-    assert [r.symbol for r in pulls.flatten_quote_xml(df).collect()] == ["B"]
+    assert sorted(r.symbol for r in pulls.flatten_quote_xml(df).collect()) == ["A", "B"]
+
+
+def test_any_tag_any_prefix_and_nothing_after_the_root(spark):
+    from quoteflow.sources.xml import parse_login_replies
+
+    docs = {
+        '<QUOTES><ROW Symbol="A"/></QUOTES>': ("quotes", ["A"]),
+        '<QUOTES><QUOTE Symbol="A"/><ROW Symbol="B &amp; C"/></QUOTES>': ("quotes", ["A", "B & C"]),
+        '<QUOTES><ROW Symbol="A"/></QUOTES><QUOTES/><QUOTES><QUOTE/></QUOTES>': ("quotes", ["A", None]),
+        "<QUOTES/>": ("empty", []),
+        "": ("error_reply", []),
+    }
+    payloads = {f'<RESPONSE Message="m">{body}</RESPONSE>\n': (status, "m", symbols) for body, (status, symbols) in docs.items()}
+    payloads['<e:RESPONSE xmlns:e="u"><e:QUOTES><e:QUOTE e:Symbol="A"/></e:QUOTES></e:RESPONSE>'] = ("quotes", None, ["A"])
+    payloads['<RESPONSE Message="m"/>'] = ("error_reply", "m", [])
+    payloads['<RESPONSE><QUOTES><QUOTE Symbol="A"/></QUOTES></RESPONSE><!-- end -->'] = ("quotes", None, ["A"])
+    for after in ("text", "<RESPONSE/>", "<RESPONSE></RESPONSE>"):
+        payloads[f'<RESPONSE><QUOTES><QUOTE Symbol="A"/></QUOTES></RESPONSE>{after}'] = ("not_xml", None, [])
+    got = _parsed(spark, list(payloads))
+    assert [(r.status, r.message, [q.symbol for q in r.quotes]) for _, r in sorted(got.items())] == list(payloads.values())
+    login = spark.createDataFrame([('<x:LOGIN xmlns:x="u" x:Token="T"/>',)], "body string")
+    assert parse_login_replies(login).first().token == "T"
+
+
+def test_numbering_many_rows_across_dates(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quoteflow.operators.ordering import number_rows
+
+    rows = spark.range(0, 1_000_000, numPartitions=9).select(F.format_string("202401%02d-%07d", F.col("id") * 7 % 28 + 1, F.col("id") * 7919 % 1_000_000).alias("uid"), F.lit("x").alias("more"))
+    number_rows(rows, ["uid"], F.substring("uid", 1, 8)).write.parquet(str(tmp_path / "numbered"))
+    numbered = spark.read.parquet(str(tmp_path / "numbered"))
+    before = numbered.select((F.col("position") + 1).alias("position"), F.col("uid").alias("earlier"))
+    assert numbered.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first() == (1, 1_000_000, 1_000_000)
+    assert numbered.join(before, "position").where("uid <= earlier").isEmpty()
 
 
 def test_now_literal_ignores_session_time_zone(spark):

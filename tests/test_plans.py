@@ -33,8 +33,10 @@ def plan_text(df, mode: str = "formatted") -> str:
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_pairing_joins_and_no_row_python(spark, name):
     text = plan_text(getattr(jobs, name)(spark, tables_dir("sf0.01")), "simple")
-    for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+    for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
         assert operator not in text
+    # Python only gets the documents that from_xml can't read, in Arrow batches.
+    assert all("ArrowEvalPython [read(CASE WHEN" in line for line in text.splitlines() if "EvalPython" in line)
 
 
 def test_unit_choice_is_an_aggregation_not_a_window(spark):
