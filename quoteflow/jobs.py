@@ -10,6 +10,8 @@ shared checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,12 @@ from quoteflow.sources.store import Workspace, shared_root
 from quoteflow.sources.tables import Tables
 
 
+# When the example tables were taken: the clock of jobs whose session sets none.
+TABLES_TAKEN = dt.datetime(2024, 3, 15, 17, 0, 0)
+
+
 def _setup(spark: SparkSession, tables_dir: str) -> tuple[Tables, RunParams]:
-    return Tables(spark, tables_dir), RunParams.from_conf(spark)
+    return Tables(spark, tables_dir), RunParams.from_conf(spark, TABLES_TAKEN)
 
 
 def _workspace(spark: SparkSession, job: str) -> Workspace:
@@ -233,7 +239,7 @@ def register_today(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _loadable_ids(t: Tables) -> DataFrame:
     units = file_log.pending_quote_units(t.file_log())
-    return loading.choose_pulls(units, pulls.pull_outcomes(t.pulls())).select("file_extraction_id")
+    return loading.quotes_for_units(units, t.pulls()).select("file_extraction_id")
 
 
 def complete_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +314,7 @@ def login_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logins without a usable token, with the pulls that used them."""
     t, _ = _setup(spark, tables_dir)
-    return reports.login_failures(t.logins(), t.pulls(spread=False))
+    return reports.login_failures(t.logins(), t.pulls())
 
 
 def flatten_quote_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +389,7 @@ def outstanding_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .dropDuplicates(["se", "quote_date"])
         .withColumn("file_extraction_id", F.lit(None).cast("string"))
     )
-    chosen = loading.choose_pulls(units, pulls.pull_outcomes(t.pulls()))
+    chosen = loading.choose_pulls(units, pulls.pull_outcomes(pulls.pulls_of_units(t.pulls(), units)))
     return pulls.typed_quotes(pulls.quote_elements(t.pulls(), chosen))
 
 
@@ -527,7 +533,7 @@ def pending_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t, _ = _setup(spark, tables_dir)
     units = backfill_plan.served_pending_units(t.file_log(), t.served())
-    return loading.unloadable_units(units, pulls.pull_outcomes(t.pulls()))
+    return loading.unloadable_units(units, pulls.pull_outcomes(pulls.pulls_of_units(t.pulls(), units)))
 
 
 def quote_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:

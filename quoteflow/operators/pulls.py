@@ -93,6 +93,17 @@ def with_copy_key(pulls: DataFrame) -> DataFrame:
     return pulls.dropDuplicates(["pull_id"]).withColumn(SOURCE_FILE, F.lit("")).withColumn(SOURCE_ROW, F.col("pull_id"))
 
 
+def pulls_of_units(pulls: DataFrame, units: DataFrame) -> DataFrame:
+    """The landed pulls of the given units (``se``, ``quote_date``), still unparsed.
+
+    Units are matched on keys alone; payloads then join on the key of their copy, which is
+    unique, so a unit pulled very often doesn't gather in one task.
+    """
+    keyed = with_copy_key(pulls)
+    wanted = keyed.select("se", "quote_date", *COPY_KEY).join(units.select("se", "quote_date"), ["se", "quote_date"], "left_semi")
+    return keyed.join(wanted.select(*COPY_KEY), COPY_KEY, "left_semi")
+
+
 def pull_outcomes(pulls: DataFrame) -> DataFrame:
     """One row per distinct pull: its ``status``, root ``message``, ``quote_count``, and the
     copy key of its first landed copy.
@@ -120,10 +131,6 @@ def is_usable(status_col: str = "status"):
     return F.col(status_col).isin(*codes.USABLE_STATUSES)
 
 
-def usable_outcomes(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(is_usable())
-
-
 def unit_pulls(outcomes: DataFrame) -> DataFrame:
     """Per unit ``(se, quote_date)``: its current pull and how many pulls it had.
 
@@ -185,18 +192,6 @@ def quote_elements(pulls: DataFrame, chosen: DataFrame) -> DataFrame:
     return parsed.select(*[c for c in parsed.columns if c != "quotes"], F.inline("quotes"))
 
 
-# Most rows a chosen-unit list may have to be broadcast; larger lists are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
-
-    Meant for small saved tables, whose count Parquet answers from file footers.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def typed_quotes(rows: DataFrame, se_col: str = "se", day_col: str = "quote_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight staging columns from raw quote rows; exchange and date come from the request.
 

@@ -7,7 +7,6 @@ import dataclasses
 from pyspark.sql import DataFrame
 
 from quoteflow.plans.backfill import BackfillResult, run_backfill
-from quoteflow.plans.loading import index_pulls
 from quoteflow.plans.params import RunParams
 from quoteflow.plans.stages import Stage, no_alerts, passthrough
 from quoteflow.plans.today import TodayResult, run_today
@@ -34,9 +33,8 @@ def run_cycle(
 ) -> CycleResult:
     """Backfill, then today's run, sharing one workspace so today's run sees the backfill.
 
-    The landed pulls are indexed once and both runs decide from that index.
+    Each run parses only the pulls of the units that it loads.
     """
-    outcomes = index_pulls(tables.pulls(), workspace)
-    backfill = run_backfill(tables, workspace, params, load_stage, outcomes=outcomes)
-    today = run_today(tables, workspace, params, load_stage, alert_stage, outcomes=outcomes)
+    backfill = run_backfill(tables, workspace, params, load_stage)
+    today = run_today(tables, workspace, params, load_stage, alert_stage)
     return CycleResult(backfill=backfill, today=today)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.operators.pulls import COPY_KEY, broadcast_if_small, current_pulls, pull_outcomes, quote_elements, typed_quotes, unit_pulls
+from quoteflow.operators.pulls import COPY_KEY, current_pulls, pull_outcomes, pulls_of_units, quote_elements, typed_quotes
 from quoteflow.sources.store import Workspace, replace_table
-from quoteflow.sources.tables import read_table
 
 UNIT_COLUMNS = ["file_extraction_id", "se", "quote_date"]
 
@@ -53,20 +52,16 @@ def unloadable_units(units: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def quotes_for_units(units: DataFrame, pulls: DataFrame) -> DataFrame:
     """Each pending unit matched to its current usable pull."""
-    return choose_pulls(units, pull_outcomes(pulls)).drop(*COPY_KEY)
+    return choose_pulls(units, pull_outcomes(pulls_of_units(pulls, units))).drop(*COPY_KEY)
 
 
-def unit_quotes(chosen: DataFrame, pulls: DataFrame, saved: bool = False) -> DataFrame:
+def unit_quotes(chosen: DataFrame, pulls: DataFrame) -> DataFrame:
     """Typed quotes of the chosen pulls, once per unit that chose each pull.
 
-    A unit's exchange and date equal its pull's, which is how it was matched. When
-    ``saved`` (the choice was written and counting it is cheap) the unit list is
-    broadcast behind a row-count check; otherwise it is joined as Spark plans it.
+    A unit's exchange and date equal its pull's, which is how it was matched.
     """
     rows = quote_elements(pulls, chosen)
     units = chosen.select(*COPY_KEY, "file_extraction_id")
-    if saved:
-        units = broadcast_if_small(units)
     return typed_quotes(rows.join(units, COPY_KEY))
 
 
@@ -103,24 +98,16 @@ def load_units(
     The unit-to-pull choice is saved first; the batch replaces the staging table
     (an empty batch empties it); units without a usable pull are written to a
     ``pending_report`` table with the reason.
-    ``outcomes`` is a pull index from :func:`index_pulls`, built here when absent.
+    ``outcomes`` is a pull index from :func:`index_pulls`; when absent, only the pulls of
+    ``units`` are parsed and indexed here.
     """
-    outcomes = outcomes if outcomes is not None else index_pulls(pulls, workspace)
+    outcomes = outcomes if outcomes is not None else index_pulls(pulls_of_units(pulls, units), workspace)
     choice_path = workspace.fresh("unit_pulls")
     choose_pulls(units, outcomes).write.parquet(choice_path)
     chosen = units.sparkSession.read.parquet(choice_path)
     staging = staging or workspace.path("staging", "eod")
-    staged = replace_table(unit_quotes(chosen, pulls, saved=True), staging, schemas.EOD)
+    staged = replace_table(unit_quotes(chosen, pulls), staging, schemas.EOD)
     report = workspace.fresh("pending_report")
     unloadable_units(units, outcomes).write.parquet(report)
     unloaded = units.sparkSession.read.parquet(report)
     return LoadResult(staged=staged, loaded=chosen, unloaded=unloaded, staging=staging)
-
-
-def staged_quotes(workspace: Workspace, staging: str | None = None) -> DataFrame:
-    return read_table(workspace.spark, staging or workspace.path("staging", "eod"), schemas.EOD)
-
-
-def unit_report(units: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Per unit, its pull counts and current pull, for monitoring a load."""
-    return units.select(*UNIT_COLUMNS).join(unit_pulls(pull_outcomes(pulls)), ["se", "quote_date"], "left")

@@ -3,7 +3,7 @@
 A run fixes ``as_of`` (the trading date it treats as today) and ``now`` (the time
 it stamps on log rows) once, so every step agrees. Unset values come from the Spark
 conf ``spark.quoteflow.asOf`` / ``spark.quoteflow.now`` / ``spark.quoteflow.daysBack``,
-else from the snapshot the bundled example tables were taken at.
+else from the clock at the start of the run.
 """
 
 from __future__ import annotations
@@ -15,27 +15,25 @@ from pyspark.sql import SparkSession
 
 from quoteflow import codes
 
-# Clock of the bundled example tables: taken on 2024-03-15 at 17:00.
-EXAMPLE_AS_OF = dt.date(2024, 3, 15)
-EXAMPLE_NOW = dt.datetime(2024, 3, 15, 17, 0, 0)
-
 
 @dataclasses.dataclass(frozen=True)
 class RunParams:
-    as_of: dt.date = EXAMPLE_AS_OF
-    now: dt.datetime = EXAMPLE_NOW
+    as_of: dt.date = dataclasses.field(default_factory=dt.date.today)
+    now: dt.datetime = dataclasses.field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
     days_back: int = codes.DEFAULT_DAYS_BACK
     match: str = "contains"
 
     @classmethod
-    def from_conf(cls, spark: SparkSession) -> RunParams:
+    def from_conf(cls, spark: SparkSession, clock: dt.datetime | None = None) -> RunParams:
+        """Parameters set in the session; unset times come from ``clock``, by default the real one."""
         conf = spark.conf
         as_of = conf.get("spark.quoteflow.asOf", None)
         now = conf.get("spark.quoteflow.now", None)
         days_back = conf.get("spark.quoteflow.daysBack", None)
+        clock = clock or dt.datetime.now().replace(microsecond=0)
         return cls(
-            as_of=dt.date.fromisoformat(as_of) if as_of else EXAMPLE_AS_OF,
-            now=dt.datetime.fromisoformat(now) if now else EXAMPLE_NOW,
+            as_of=dt.date.fromisoformat(as_of) if as_of else clock.date(),
+            now=dt.datetime.fromisoformat(now) if now else clock,
             days_back=int(days_back) if days_back else codes.DEFAULT_DAYS_BACK,
         )
 

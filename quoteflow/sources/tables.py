@@ -61,40 +61,17 @@ def read_logins(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.LOGIN_REPLIES)
 
 
-def read_pulls(spark: SparkSession, location: str, spread: bool = True) -> DataFrame:
+def read_pulls(spark: SparkSession, location: str) -> DataFrame:
     """Scan landed pulls, tagging each row with the file and position it came from.
 
     Rows landed twice are identical, so the physical position is what tells two copies
     apart; operators use it to keep exactly one copy without shuffling payloads.
-
-    XML parsing is the costly step and Parquet cannot split a row group, so a landing
-    held in few row groups would parse on few cores. With ``spread`` such a scan is
-    hash-partitioned by ``pull_id`` over at most ``SPREAD_FACTOR`` times as many
-    partitions (and no more than there are cores); a large landing already has enough
-    splits and is left alone.
     """
-    scan = read_table(spark, location, schemas.QUOTE_PULLS).select(
+    return read_table(spark, location, schemas.QUOTE_PULLS).select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(SOURCE_ROW),
     )
-    if spread:
-        splits, cores = _splits_and_cores(spark, scan)
-        if 0 < splits < cores:
-            scan = scan.repartition(min(cores, splits * SPREAD_FACTOR), "pull_id")
-    return scan
-
-
-# Most a small landing's scan is widened by before parsing.
-SPREAD_FACTOR = 8
-
-
-def _splits_and_cores(spark: SparkSession, scan: DataFrame) -> tuple[int, int]:
-    """Partitions of a planned scan and the cluster's cores; (0, 0) where not available."""
-    try:
-        return scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    except Exception:
-        return 0, 0
 
 
 def served_exchanges(markets: DataFrame) -> DataFrame:
@@ -131,17 +108,14 @@ class Tables:
     def holidays(self) -> DataFrame:
         return self._once(("holidays",), lambda: read_holidays(self.spark, self.path("bank_holidays")))
 
-    def raw_holidays(self) -> DataFrame:
-        return self._once(("bank_holidays",), lambda: read_table(self.spark, self.path("bank_holidays"), schemas.BANK_HOLIDAYS))
-
     def markets(self) -> DataFrame:
         return self._once(("markets",), lambda: read_markets(self.spark, self.path("markets")))
 
     def served(self) -> DataFrame:
         return self._once(("served",), lambda: served_exchanges(self.markets()))
 
-    def pulls(self, spread: bool = True) -> DataFrame:
-        return self._once(("quote_pulls", spread), lambda: read_pulls(self.spark, self.path("quote_pulls"), spread=spread))
+    def pulls(self) -> DataFrame:
+        return self._once(("quote_pulls",), lambda: read_pulls(self.spark, self.path("quote_pulls")))
 
     def logins(self) -> DataFrame:
         return self._once(("login_replies",), lambda: read_logins(self.spark, self.path("login_replies")))

@@ -190,7 +190,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     from tests.conftest import tables_dir
 
     location = table_path(tables_dir("odd"), "quote_pulls")
-    baseline = spark_rows(pull_ops.current_unit_quotes(read_pulls(spark, location, spread=False)))
+    baseline = spark_rows(pull_ops.current_unit_quotes(read_pulls(spark, location)))
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         for parts in ("1", "13"):
