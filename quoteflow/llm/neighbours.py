@@ -6,7 +6,8 @@ boundary goes to several lists. Lists are found through a graph that links neigh
 centroids, held in memory. A query reads the lists whose centroid is not much farther
 away than the nearest one: few where the data has clusters, many where it has none.
 
-Equal vectors are indexed once, with the smallest ids that a result can hold. Long lists are
+The sample also gives each query a score that its neighbours have to reach, so that long
+lists return few candidates. Equal vectors are indexed once, with the smallest ids that a result can hold. Long lists are
 divided into blocks, each searched on its own.
 """
 
@@ -138,7 +139,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
     held = np.array([own.get(i, 0) for i in range(len(centroids.points))])
     blocks = {i: -(-n // BLOCK) for i, n in sizes.items()}
 
-    @F.arrow_udf("array<struct<list: int, block: int>>")
+    @F.arrow_udf("array<struct<list: int, block: int, least: double>>")
     def blocks_to_read(vectors: pa.Array) -> pa.Array:
         points = np.stack(vectors.to_numpy(zero_copy_only=False)) if len(vectors) else np.zeros((0, 1))
         rows = []
@@ -148,8 +149,10 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
             if held[lists].sum() <= k:  # too few vectors for a whole result: read on
                 lists = np.argsort(((centroids.points - lifted) ** 2).sum(axis=1), kind="stable")
                 lists = lists[: np.searchsorted(np.cumsum(held[lists]), k + 1) + 1]
-            rows.append([dict(list=int(i), block=b) for i in lists for b in range(blocks.get(int(i), 0))])
-        return pa.array(rows, pa.list_(pa.struct([("list", pa.int32()), ("block", pa.int32())])))
+            # No neighbour scores less than the last of as many sampled vectors as are wanted.
+            least = np.partition(sample @ vector, -k - 1)[-k - 1] if len(sample) > k else -np.inf
+            rows.append([dict(list=int(i), block=b, least=least - 1e-9 * abs(least)) for i in lists for b in range(blocks.get(int(i), 0))])
+        return pa.array(rows, pa.list_(pa.struct([("list", pa.int32()), ("block", pa.int32()), ("least", pa.float64())])))
 
     # Equal queries are searched once.
     distinct = saved(asked.groupBy("vector").agg(F.min("query_id").alias("query")))
@@ -167,11 +170,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
             some = queries.iloc[at : at + 256]
             scores = np.einsum("qd,vd->qv", np.stack(some["vector"]), np.stack(vectors["vector"]))
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            found.append(pd.DataFrame({
-                "query": np.repeat(some["query"].to_numpy(), best.shape[1]),
-                "key": vectors["key"].to_numpy()[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }))
+            scores = np.take_along_axis(scores, best, axis=1)
+            query, rank = np.nonzero(scores >= some["least"].to_numpy()[:, None])
+            found.append(pd.DataFrame({"query": some["query"].to_numpy()[query], "key": vectors["key"].to_numpy()[best[query, rank]], "score": scores[query, rank]}))
         return pd.concat(found[-1:] if len(found) == 2 else found)
 
     posting = placed.select("key", "vector", F.explode("lists").alias("list")).withColumn("block", F.pmod(F.xxhash64("key"), by_list(blocks)).cast("int"))
