@@ -9,8 +9,10 @@ sets.
 
 Documents with equal sets are one *class* from the start; only its smallest document is
 compared. In a band that thousands of documents share, they are compared with a few leaders
-first. Only documents that no leader has linked with the rest of the band are compared with
-each other member, so a large group never turns into all of its pairs.
+first: those that share most bands with others, as the origin of edited copies does. Only
+documents that no leader has linked with the rest of the band are compared with other
+members, and only with those that they share more with than the band's common core, so a
+large group never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -138,24 +140,68 @@ def components(links: DataFrame) -> DataFrame:
         hung = saved(small.union(least.select("a", "m")).distinct())
 
 
-def _candidates(banded: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of one band that aren't connected yet: with the band's leader of this
-    turn or, after the last turn, of all documents outside the band's largest component
-    with all others."""
+def _similar_size(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _with_roots(banded: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
-        rooted = banded.withColumn("root", F.col("doc_id"))
-    else:
-        rooted = banded.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    if turn < LEADER_ROUNDS:
-        rank = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-        leaders = rooted.groupBy("band").agg(F.min_by(F.struct("doc_id", "root"), rank).alias("leader"), F.min("root").alias("x"), F.max("root").alias("y"))
-        pairs = rooted.join(leaders.filter("x < y"), "band").filter("root <> leader.root").select(F.col("doc_id").alias("x"), F.col("leader.doc_id").alias("y"))
-    else:
-        sizes = rooted.groupBy("band", "root").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-        rest = rooted.join(largest, "band").filter("root <> largest").select("band", F.col("doc_id").alias("x"), F.col("root").alias("x_root"))
-        pairs = rooted.join(rest, "band").filter("root <> x_root").select("x", F.col("doc_id").alias("y"))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return banded.withColumn("root", F.col("doc_id"))
+    return banded.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _pairs(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _with_leaders(rooted: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each band's leader with the members that aren't connected with it. The
+    leader is the most central document outside the band's largest component."""
+    sizes = rooted.groupBy("band", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("root"), F.max("n").alias("n"), F.count("*").alias("parts"))
+    largest = largest.filter("parts > 1").select("band", F.when(F.col("n") > 1, F.col("root")).alias("largest"))
+    member = F.struct(F.col("doc_id").alias("id"), "root", F.col("n_shingles").alias("n"))
+    rest = rooted.join(largest, "band").filter(~F.col("root").eqNullSafe(F.col("largest")))
+    leaders = rest.groupBy("band").agg(F.max_by(member, F.struct("central", "doc_id")).alias("x"))
+    pairs = rooted.join(leaders, "band").filter((F.col("root") != F.col("x.root")) & _similar_size(F.col("n_shingles"), F.col("x.n"), percent))
+    return pairs.select(*_pairs(F.col("doc_id"), F.col("x.id"))).distinct()
+
+
+def _among_the_rest(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members that may be linked though no leader has connected them.
+
+    The members of a band resemble its most central document, the *hub*, which has been
+    compared with all of them. Two sets have at most as many shingles in common inside the
+    hub's set as the poorer of them has there. If that can't suffice, they must share some
+    outside it: enough of them to have one in common among the rarest of each.
+    """
+    hubs = rooted.groupBy("band").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("hub"), F.min("root").alias("x"), F.max("root").alias("y"))
+    members = saved(rooted.join(hubs.filter("x < y"), "band").filter("doc_id <> hub").select("hub", "doc_id", "root", "n_shingles").distinct())
+    parts = members.groupBy("hub", "root").agg(F.count("*").alias("n")).groupBy("hub").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    compared = members.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("core")), "hub").join(parts, "hub")
+    compared = saved(compared.select(
+        "hub", "doc_id", "root", "n_shingles", (F.col("root") != F.col("largest")).alias("apart"),
+        F.size(F.array_intersect("shingles", "core")).alias("inside"), F.array_except("shingles", "core").alias("outside"),
+    ))
+
+    enough = lambda inside, a, b: (100 + percent) * inside >= percent * (a + b)
+    x = compared.filter("apart").select("hub", F.struct("doc_id", "root", "n_shingles", "inside").alias("x"))
+    sizes = compared.select("hub", "n_shingles").distinct()
+    possible = x.join(sizes, "hub").filter(enough(F.col("x.inside"), F.col("x.n_shingles"), F.col("n_shingles")) & _similar_size(F.col("x.n_shingles"), F.col("n_shingles"), percent))
+    within = possible.join(compared.drop("outside"), ["hub", "n_shingles"]).filter((F.col("root") != F.col("x.root")) & enough(F.col("inside"), F.col("x.n_shingles"), F.col("n_shingles")))
+
+    each = compared.select("hub", "doc_id", F.explode("outside").alias("shingle"))
+    rarity = each.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
+    ordered = each.join(rarity, ["hub", "shingle"]).groupBy("hub", "doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("outside"))
+    needed = F.greatest(F.lit(1), F.ceil(percent * F.col("n_shingles") / 100) - F.col("inside"))
+    rarest = F.slice("outside", F.lit(1), F.greatest(F.lit(0), F.size("outside") - needed + 1).cast("int"))
+    keys = compared.drop("outside").join(ordered, ["hub", "doc_id"]).select("hub", "doc_id", "root", "n_shingles", "inside", "apart", F.posexplode(rarest).alias("at", "key"))
+    keys = saved(keys.filter("key.n > 1").withColumn("key", F.col("key.shingle")).withColumn("left", F.expr("n_shingles - inside - at")).drop("at"))
+    x = keys.filter("apart").select("hub", "key", F.struct("doc_id", "root", "n_shingles", "inside", "left").alias("x"))
+    most = F.least("inside", "x.inside") + F.least("left", "x.left")  # in common, if this key is the rarest that is
+    similar = _similar_size(F.col("n_shingles"), F.col("x.n_shingles"), percent) & enough(most, F.col("n_shingles"), F.col("x.n_shingles"))
+    beyond = keys.join(x, ["hub", "key"]).filter((F.col("root") != F.col("x.root")) & similar)
+    return within.select(*_pairs(F.col("doc_id"), F.col("x.doc_id"))).union(beyond.select(*_pairs(F.col("doc_id"), F.col("x.doc_id")))).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -172,10 +218,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     classes = saved(filled.groupBy(*same).agg(F.min(F.struct("doc_id", "registers")).alias("first")).select(*same, "first.*"))
 
     bands = F.array(*(F.xxhash64(F.lit(i), F.slice("registers", 1 + i * BAND_REGISTERS, BAND_REGISTERS)) for i in range(BANDS)))
-    banded = classes.select("doc_id", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    banded = classes.select("doc_id", "n_shingles", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     banded = saved(banded.join(shared, "band"))
-    involved = banded.select("doc_id").distinct()
+    involved = saved(banded.groupBy("doc_id").agg(F.sum("n").alias("central")))
+    banded = saved(banded.drop("n").join(involved, "doc_id"))
     sets = saved(documents.join(involved, "doc_id", "left_semi").select("doc_id", _sets(shingle_words)("text").alias("shingles")).dropDuplicates(["doc_id"]))
 
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -183,7 +230,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
 
     links, roots = None, None
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = _candidates(banded, roots, turn)
+        rooted = _with_roots(banded, roots)
+        pairs = _with_leaders(rooted, percent) if turn < LEADER_ROUNDS else _among_the_rest(rooted, sets, percent)
         for name in ("a", "b"):
             pairs = pairs.join(side(classes, name, "registers", "n_shingles"), name)
         similarity = estimated_similarity("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
