@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import (
@@ -25,10 +25,14 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: how many of each basic kind, and where all of them are."""
     found = read_corpus(spark, tables_dir, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("s"))
     kinds = [r.kind for r in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("s", lambda span: span["kind"].isin(*kinds))
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("s", lambda x, k=k: x["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds),
-        F.sha2(secret_scan.span_digest(F.filter("s", lambda x: x["kind"].isin(kinds))), 256).alias("base_sha256"),
+        *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds),
+        F.sha2(secret_scan.span_digest(of(*kinds)), 256).alias("base_sha256"),
         secret_scan.span_digest(F.col("s")).alias("spans"),
     )
 
