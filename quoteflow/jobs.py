@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and the folder holding the Parquet tables
 (``quote_pulls``, ``login_replies``, ``file_load_log``, ``db_load_log``,
-``bank_holidays``, ``markets``) and returns a DataFrame. The run clock and window
+``bank_holidays``, ``markets``, and for some ``unlanded_replies`` or ``stage_runs``) and returns a DataFrame. The run clock and window
 come from :class:`quoteflow.plans.params.RunParams` (Spark conf, else the example
 snapshot's clock). Jobs that write do so under a fresh folder of the session's
 shared checkpoint root and return what they wrote, read back.
@@ -27,7 +27,7 @@ from quoteflow.functions import (
     in_window,
     mentions,
 )
-from quoteflow.operators import calendar, db_log, file_log, pulls, reports
+from quoteflow.operators import calendar, db_log, file_log, history, pulls, reports
 from quoteflow.plans import backfill as backfill_plan
 from quoteflow.plans import cycle as cycle_plan
 from quoteflow.plans import loading
@@ -502,6 +502,27 @@ def pending_backlog_by_exchange(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.pending_backlog_by_exchange(t.file_log(), t.served(), p.as_of, p.days_back)
 
 
+# -- history ------------------------------------------------------------------------------
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's closes with the close before."""
+    t, _ = _setup(spark, tables_dir)
+    return history.price_changes(t.pulls())
+
+
+def login_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per login, the units fetched with its token and how the service answered."""
+    t, _ = _setup(spark, tables_dir)
+    return history.login_usage(t.logins(), t.pulls(), t.unlanded())
+
+
+def stage_output_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit, which pulls its stage output was made from over time."""
+    t, _ = _setup(spark, tables_dir)
+    return history.stage_output_history(t.stage_runs(), t.pulls())
+
+
 # -- downstream stage bodies ------------------------------------------------------------
 
 

@@ -99,6 +99,27 @@ LOGIN_REPLIES = _schema(
     ("body", STR),
 )
 
+# Replies to quote requests that were not landed as pulls.
+UNLANDED_REPLIES = _schema(
+    ("reply_id", LONG),
+    ("requested_at", TS),
+    ("login_id", LONG),
+    ("se", STR),
+    ("quote_date", STR),
+    ("http_status", INT),
+    ("body", STR),
+)
+
+# One run of the quote load stage on a unit.
+STAGE_RUNS = _schema(
+    ("stage_run_id", LONG),
+    ("started_at", TS),
+    ("record_source", STR),
+    ("file_extraction_id", STR),
+    ("pull_id", LONG),
+    ("stage_status", STR),
+)
+
 BANK_HOLIDAYS = _schema(
     ("se_bank_holiday", TS),
     ("holiday_name", STR),
@@ -121,6 +142,8 @@ UNITS = _schema(
 TABLE_SCHEMAS = {
     "quote_pulls": QUOTE_PULLS,
     "login_replies": LOGIN_REPLIES,
+    "unlanded_replies": UNLANDED_REPLIES,
+    "stage_runs": STAGE_RUNS,
     "file_load_log": FILE_LOG,
     "db_load_log": DB_LOG,
     "bank_holidays": BANK_HOLIDAYS,

@@ -119,3 +119,9 @@ class Tables:
 
     def logins(self) -> DataFrame:
         return self._once(("login_replies",), lambda: read_logins(self.spark, self.path("login_replies")))
+
+    def unlanded(self) -> DataFrame:
+        return self._once(("unlanded_replies",), lambda: read_table(self.spark, self.path("unlanded_replies"), schemas.UNLANDED_REPLIES))
+
+    def stage_runs(self) -> DataFrame:
+        return self._once(("stage_runs",), lambda: read_table(self.spark, self.path("stage_runs"), schemas.STAGE_RUNS))
