@@ -5,6 +5,10 @@
     python -m quoteflow today    --tables DIR
     python -m quoteflow stream   --landing DIR --sink DIR --checkpoint DIR
 
+With ``--service URL`` the batch runs first request their units from the quote service,
+with the user name and password in ``QUOTE_SERVICE_USER`` and ``QUOTE_SERVICE_PASSWORD``;
+without it they load the pulls landed in ``--tables``.
+
 State goes under the session's ``spark.checkpoint.dir``. The web UI stays off unless
 ``spark.ui.enabled`` is set when submitting. Prints the units left
 pending and why (batch runs) or the current quote count (stream).
@@ -14,6 +18,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import functools
+import os
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -24,6 +30,7 @@ from quoteflow.plans.params import RunParams
 from quoteflow.plans.today import run_today
 from quoteflow.sources.store import Workspace
 from quoteflow.sources.tables import Tables
+from quoteflow.sources.transport import HttpTransport, fetch_from
 from quoteflow.streaming.pulls import read_stream_quotes, start_quote_stream
 
 
@@ -41,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quoteflow")
     parser.add_argument("command", choices=["cycle", "backfill", "today", "stream"])
     parser.add_argument("--tables")
+    parser.add_argument("--service", help="address of the quote service to request the units from")
     parser.add_argument("--as-of")
     parser.add_argument("--now")
     parser.add_argument("--days-back", type=int)
@@ -62,13 +70,17 @@ def main(argv: list[str] | None = None) -> None:
         print(f"current quotes: {read_stream_quotes(spark, args.sink).count()}")
         return
     tables, workspace, params = Tables(spark, args.tables), Workspace(spark), _params(spark, args)
+    fetch = None
+    if args.service:
+        credentials = os.environ["QUOTE_SERVICE_USER"], os.environ["QUOTE_SERVICE_PASSWORD"]
+        fetch = fetch_from(functools.partial(HttpTransport, args.service), credentials, workspace)
     if args.command == "cycle":
-        result = run_cycle(tables, workspace, params)
+        result = run_cycle(tables, workspace, params, fetch=fetch)
         pending = [result.backfill.load.unloaded, result.today.load.unloaded]
     elif args.command == "backfill":
-        pending = [run_backfill(tables, workspace, params).load.unloaded]
+        pending = [run_backfill(tables, workspace, params, fetch=fetch).load.unloaded]
     else:
-        pending = [run_today(tables, workspace, params).load.unloaded]
+        pending = [run_today(tables, workspace, params, fetch=fetch).load.unloaded]
     for report in pending:
         report.show(truncate=False)
 

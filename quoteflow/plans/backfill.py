@@ -9,8 +9,10 @@ nothing. All exchanges are planned and loaded in one job.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+
 from quoteflow import codes
 from quoteflow.functions import day_text, id_exchange
 from quoteflow.operators.calendar import date_spine, exchange_days, trading_days
@@ -72,20 +74,24 @@ def run_backfill(
     workspace: Workspace,
     params: RunParams,
     load_stage: Stage = passthrough,
-    outcomes: DataFrame | None = None,
+    fetch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> BackfillResult:
     """Plan, append, then load and complete every pending unit of the served exchanges.
 
     Order: planned rows are committed, the batch is staged, the load stage writes its
     output, and only then are the units marked done. Each log change is a new
     snapshot, so a run stopped anywhere converges when started again.
+
+    With ``fetch`` (see :func:`quoteflow.sources.transport.fetch_from`) the units are first
+    requested from the service, and only its replies are loaded; otherwise the landed
+    pulls of ``tables`` are.
     """
     file_log = file_log_table(workspace, tables.path("file_load_log"))
     served = tables.served()
     log0 = file_log.read()
     planned = file_log.commit(append_log(log0, plan_backfill(log0, tables.holidays(), served, params)))
     units = served_pending_units(planned, served)
-    load = load_units(units, tables.pulls(), workspace, outcomes=outcomes)
+    load = load_units(units, fetch(units) if fetch else tables.pulls(), workspace)
     stage = run_load_stage(load.staged, load.loaded, file_log, workspace, params.now, load_stage)
     return BackfillResult(log=stage.log, load=load, stage_output=stage.output)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -30,11 +31,13 @@ def run_cycle(
     params: RunParams,
     load_stage: Stage = passthrough,
     alert_stage: Stage = no_alerts,
+    fetch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> CycleResult:
     """Backfill, then today's run, sharing one workspace so today's run sees the backfill.
 
-    Each run parses only the pulls of the units that it loads.
+    Each run parses only the pulls of the units that it loads; with ``fetch`` it requests
+    those units from the service first.
     """
-    backfill = run_backfill(tables, workspace, params, load_stage)
-    today = run_today(tables, workspace, params, load_stage, alert_stage)
+    backfill = run_backfill(tables, workspace, params, load_stage, fetch)
+    today = run_today(tables, workspace, params, load_stage, alert_stage, fetch)
     return CycleResult(backfill=backfill, today=today)

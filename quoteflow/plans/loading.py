@@ -67,12 +67,14 @@ def unit_quotes(chosen: DataFrame, pulls: DataFrame) -> DataFrame:
 
 @dataclasses.dataclass
 class LoadResult:
-    """What one load wrote: the staged batch, the units it covers, and those it could not load."""
+    """What one load wrote: the staged batch, the units it covers, those it could not load,
+    and the outcome of every pull it looked at."""
 
     staged: DataFrame
     loaded: DataFrame
     unloaded: DataFrame
     staging: str
+    outcomes: DataFrame
 
 
 def index_pulls(pulls: DataFrame, workspace: Workspace) -> DataFrame:
@@ -110,4 +112,25 @@ def load_units(
     report = workspace.fresh("pending_report")
     unloadable_units(units, outcomes).write.parquet(report)
     unloaded = units.sparkSession.read.parquet(report)
-    return LoadResult(staged=staged, loaded=chosen, unloaded=unloaded, staging=staging)
+    return LoadResult(staged=staged, loaded=chosen, unloaded=unloaded, staging=staging, outcomes=outcomes)
+
+
+def reply_report(load: LoadResult) -> DataFrame:
+    """What the service answered for each unit of a load that fetched its pulls.
+
+    ``status`` is ``not_pulled`` where a failed login kept the unit from being requested.
+    """
+    units = load.loaded.select(*UNIT_COLUMNS, F.lit(True).alias("completed")).unionByName(
+        load.unloaded.select(*UNIT_COLUMNS, F.lit(False).alias("completed"))
+    )
+    replies = load.outcomes.select(
+        F.col("file_extraction_id").alias("_id"), F.col("quote_date").alias("_date"), "http_status", "status", "quote_count"
+    )
+    same_unit = (F.col("file_extraction_id") == F.col("_id")) & F.col("quote_date").eqNullSafe(F.col("_date"))
+    return units.join(replies, same_unit, "left").select(
+        *UNIT_COLUMNS,
+        "http_status",
+        F.coalesce("status", F.lit("not_pulled")).alias("status"),
+        F.coalesce("quote_count", F.lit(0)).alias("quote_count"),
+        "completed",
+    )

@@ -8,12 +8,11 @@ oldest pending one; the alert stage then runs once for the loaded dates.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quoteflow import codes
-from quoteflow.functions import unit_id
 from quoteflow.operators.calendar import today_candidates
 from quoteflow.operators.file_log import file_log_entries, oldest_pending_per_exchange, upsert_file_log
 from quoteflow.plans.loading import LoadResult, load_units
@@ -22,10 +21,11 @@ from quoteflow.plans.stages import (
     Stage,
     db_log_table,
     file_log_table,
+    finish_alert_stage,
     loaded_day_texts,
     no_alerts,
+    open_alert_stage,
     passthrough,
-    run_alert_stage,
     run_load_stage,
 )
 from quoteflow.sources.store import Workspace
@@ -42,12 +42,6 @@ def register_today(log: DataFrame, served: DataFrame, holidays: DataFrame, param
     return upsert_file_log(log, today_entries(served, holidays, params), params.now)
 
 
-def todays_rows(log: DataFrame, served: DataFrame, params: RunParams) -> DataFrame:
-    """Quote-package rows carrying today's IDs."""
-    ids = served.select(unit_id(F.lit(params.as_of), F.col("se")).alias("file_extraction_id"))
-    return log.where(F.col("data_package_id") == codes.QUOTE_PACKAGE).join(ids, "file_extraction_id", "left_semi")
-
-
 def next_units(log: DataFrame, served: DataFrame) -> DataFrame:
     """Each served exchange's oldest pending unit as ``(file_extraction_id, se, quote_date)``."""
     return oldest_pending_per_exchange(log, served).select("file_extraction_id", "se", "quote_date")
@@ -66,14 +60,25 @@ def run_today(
     params: RunParams,
     load_stage: Stage = passthrough,
     alert_stage: Stage = no_alerts,
-    outcomes: DataFrame | None = None,
+    fetch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> TodayResult:
-    """Register today, load the oldest pending unit of each served exchange, run both stages."""
+    """Register today, load the oldest pending unit of each served exchange, run both stages.
+
+    The alert rows of the loaded dates are opened before their units are marked done, so a
+    run stopped in between leaves a pending unit or an open alert row, never neither.
+
+    With ``fetch`` (see :func:`quoteflow.sources.transport.fetch_from`) the units are first
+    requested from the service, and only its replies are loaded; otherwise the landed
+    pulls of ``tables`` are.
+    """
     file_log = file_log_table(workspace, tables.path("file_load_log"))
     db_log = db_log_table(workspace, tables.path("db_load_log"))
     served = tables.served()
     registered = file_log.commit(register_today(file_log.read(), served, tables.holidays(), params))
-    load = load_units(next_units(registered, served), tables.pulls(), workspace, outcomes=outcomes)
+    units = next_units(registered, served)
+    load = load_units(units, fetch(units) if fetch else tables.pulls(), workspace)
+    days = loaded_day_texts(load.loaded)
+    open_alert_stage(days, db_log, params.now)
     stage = run_load_stage(load.staged, load.loaded, file_log, workspace, params.now, load_stage)
-    new_db_log = run_alert_stage(loaded_day_texts(load.loaded), db_log, workspace, params.now, alert_stage)
+    new_db_log = finish_alert_stage(days, db_log, workspace, params.now, alert_stage)
     return TodayResult(log=stage.log, db_log=new_db_log, load=load)

@@ -67,7 +67,12 @@ def read_pulls(spark: SparkSession, location: str) -> DataFrame:
     Rows landed twice are identical, so the physical position is what tells two copies
     apart; operators use it to keep exactly one copy without shuffling payloads.
     """
-    return read_table(spark, location, schemas.QUOTE_PULLS).select(
+    return with_position(read_table(spark, location, schemas.QUOTE_PULLS))
+
+
+def with_position(scan: DataFrame) -> DataFrame:
+    """A Parquet scan, batch or stream, with the file and row number of each row."""
+    return scan.select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(SOURCE_ROW),

@@ -1,36 +1,39 @@
 """Structured Streaming ingest of landed quote documents.
 
 Pulls are read from a landing folder as a file stream with a fixed schema. Each
-micro-batch is parsed on the executors and written by ``foreachBatch`` into two
-append-only sinks, each batch into its own ``batch_id=N`` folder written with
-overwrite, so replaying a batch after a restart replaces exactly what it wrote
-before and nothing is duplicated or lost:
-
-* ``quotes``: every usable pull's quote rows, with a pull index (one row per pull,
-  including pulls whose container is empty, so an empty day can supersede too);
-* ``quarantine``: unusable pulls with the reason.
-
-A unit can be restated by a later pull, and pulls can land late, after newer ones.
-Rather than rewriting the sink per batch, readers resolve each unit's current pull
-(latest ``pulled_at``, ties to the larger ``pull_id``) from the compact pull index
-and keep only its rows; a late older pull never wins.
+micro-batch is parsed on the executors and written by ``foreachBatch``:
+
+* ``pulls``: one compact row per usable pull, in a ``batch_id=N`` folder per batch. It
+  tells which pull is a unit's current one: the latest ``pulled_at``, ties to the larger
+  ``pull_id``, whatever the arrival order;
+* ``quotes``: the quotes of each unit's current pull. A batch replaces the units whose
+  current pull it brings, also by nothing when the new document is an empty day, and
+  leaves all others as they are, so a late older pull changes nothing;
+* ``quarantine``: unusable pulls with the reason, in a folder per batch.
+
+Replaying a batch after a restart writes the same folders again, so nothing is
+duplicated or lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
-from quoteflow.operators.pulls import is_usable, typed_quotes
+from quoteflow.operators.pulls import COPY_KEY, is_usable, typed_quotes
+from quoteflow.plans.stages import read_stage_table, write_stage_output
 from quoteflow.sources.store import list_folders
-from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW
+from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW, with_position
 from quoteflow.sources.xml import parse_quote_documents
 
 QUARANTINE_COLUMNS = ["pull_id", "se", "quote_date", "pulled_at", "reason", "fetch_error", "http_status"]
-_QUOTE_ROW = T.StructType([schemas.QUOTE_PULLS["pull_id"], *schemas.EOD.fields])
+_INDEX_ROW = T.StructType(
+    [schemas.QUOTE_PULLS[c] for c in ("pull_id", "se", "quote_date", "pulled_at")]
+    + [T.StructField(SOURCE_FILE, T.StringType(), True), T.StructField(SOURCE_ROW, T.LongType(), True)]
+)
 _QUARANTINE_ROW = T.StructType(
     [schemas.QUOTE_PULLS[c] for c in ("pull_id", "se", "quote_date", "pulled_at")]
     + [T.StructField("reason", T.StringType(), True), schemas.QUOTE_PULLS["fetch_error"], schemas.QUOTE_PULLS["http_status"]]
@@ -43,37 +46,38 @@ def pull_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schemas.QUOTE_PULLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing).select(
-        "*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)
-    )
+    return with_position(reader.parquet(landing))
 
 
 def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
 
+def _unit() -> Column:
+    return F.concat_ws("-", "quote_date", "se").alias("unit")
+
+
 def ingest_batch(sink: str, quarantine: str | None = None):
     """The ``foreachBatch`` function that parses one micro-batch into the sinks.
 
-    Each row is parsed once (the parsed batch is cached for its three outputs); a pull
-    landed twice in the batch keeps only its first copy, chosen on the compact index.
+    Each row is parsed once (the parsed batch is cached for its outputs, without the
+    documents); copies of a pull and superseded pulls are told apart on compact rows.
     """
     quarantine = quarantine or f"{sink}/quarantine"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_quote_documents(batch).persist()
+        parsed = parse_quote_documents(batch).drop("payload").persist()
         try:
-            first = parsed.groupBy("pull_id").agg(F.min(F.struct(SOURCE_FILE, SOURCE_ROW)).alias("_first"))
-            kept = parsed.join(first, "pull_id").where(F.struct(SOURCE_FILE, SOURCE_ROW) == F.col("_first"))
-            usable = kept.where(is_usable())
-            index = usable.select("pull_id", "se", "quote_date", "pulled_at", "status", "quote_count")
-            _write_batch(index, f"{sink}/pulls", batch_id)
-            rows = usable.select("pull_id", "se", "quote_date", F.inline("quotes"))
-            _write_batch(typed_quotes(rows, keep=("pull_id",)), f"{sink}/quotes", batch_id)
-            held = kept.where(~is_usable()).select(
-                "pull_id", "se", "quote_date", "pulled_at", F.col("status").alias("reason"), "fetch_error", "http_status"
+            facts = ["se", "quote_date", "pulled_at", "status", "quote_count", "fetch_error", "http_status"]
+            pulls = parsed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY, *facts)).alias("_pull")).select("pull_id", "_pull.*")
+            _write_batch(pulls.where(is_usable()).select(*_INDEX_ROW.fieldNames()), f"{sink}/pulls", batch_id)
+            held = pulls.where(~is_usable()).withColumnRenamed("status", "reason")
+            _write_batch(held.select(*QUARANTINE_COLUMNS), quarantine, batch_id)
+            current = current_stream_pulls(batch.sparkSession, sink).where(F.col("batch_id") == batch_id)
+            rows = parsed.join(current.select(*COPY_KEY), COPY_KEY, "left_semi").select(
+                _unit(), "se", "quote_date", F.inline("quotes")
             )
-            _write_batch(held, quarantine, batch_id)
+            write_stage_output(typed_quotes(rows, keep=("unit",)), f"{sink}/quotes", current.select(_unit()), ("unit",))
         finally:
             parsed.unpersist()
 
@@ -87,11 +91,12 @@ def start_quote_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 hour",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Start ingesting ``landing`` into ``sink``; ``available_now`` drains what has landed and stops.
 
-    Otherwise it runs every ``interval``, the cadence of the service's updates.
+    Otherwise it runs every ``interval``, the cadence of the service's updates. A long
+    backlog is taken in batches of ``max_files_per_trigger`` files.
     """
     writer = (
         pull_stream(spark, landing, max_files_per_trigger)
@@ -120,18 +125,18 @@ def _read_sink(spark: SparkSession, location: str, columns: list[str], schema: T
 
 
 def current_stream_pulls(spark: SparkSession, sink: str) -> DataFrame:
-    """Per unit, the current pull among all ingested ones and the batch that holds it."""
-    index = _read_sink(spark, f"{sink}/pulls", ["pull_id", "se", "quote_date", "pulled_at"], schemas.QUOTE_PULLS)
-    return index.groupBy("se", "quote_date").agg(F.max(F.struct("pulled_at", "pull_id", F.negative("batch_id").alias("_first"))).alias("_cur")).select(
-        "se", "quote_date", F.col("_cur.pull_id").alias("pull_id"), F.negative(F.col("_cur._first")).alias("batch_id")
-    )
+    """Per unit, the current pull among all ingested ones, its copy and the batch that holds it."""
+    index = _read_sink(spark, f"{sink}/pulls", _INDEX_ROW.fieldNames(), _INDEX_ROW)
+    newest = F.struct("pulled_at", "pull_id", F.negative("batch_id"))
+    current = index.groupBy("se", "quote_date").agg(F.max_by(F.struct("pull_id", "batch_id", *COPY_KEY), newest).alias("_cur"))
+    return current.select("se", "quote_date", "_cur.*")
 
 
 def read_stream_quotes(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink as it stands: quote rows of each unit's current pull only."""
-    rows = _read_sink(spark, f"{sink}/quotes", ["pull_id", *schemas.EOD_COLUMNS], _QUOTE_ROW)
-    current = current_stream_pulls(spark, sink).select("pull_id", "batch_id")
-    return rows.join(current, ["pull_id", "batch_id"], "left_semi").select(*schemas.EOD_COLUMNS)
+    """The quotes of every unit's current pull, as they stand in the sink."""
+    if not list_folders(spark, f"{sink}/quotes"):
+        return spark.createDataFrame([], schemas.EOD)
+    return read_stage_table(spark, f"{sink}/quotes", schemas.EOD)
 
 
 def read_quarantine(spark: SparkSession, sink: str, quarantine: str | None = None) -> DataFrame:
@@ -142,20 +147,12 @@ def read_quarantine(spark: SparkSession, sink: str, quarantine: str | None = Non
     )
 
 
-def run_quote_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """Drain everything landed so far into ``sink`` and return the current quotes."""
-    query = start_quote_stream(spark, landing, sink, checkpoint, available_now=True)
-    query.awaitTermination()
-    return read_stream_quotes(spark, sink)
-
-
 __all__ = [
     "current_stream_pulls",
     "ingest_batch",
     "pull_stream",
     "read_quarantine",
     "read_stream_quotes",
-    "run_quote_stream",
     "start_quote_stream",
     "stream_quotes",
 ]

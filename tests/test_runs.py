@@ -126,6 +126,7 @@ def test_stream_restatement_late_pull_and_restart(spark):
     assert totals[0] == [("A", "1.0000"), ("B", "1.0000")]
     assert totals[1] == [("A", "2.0000")]
     assert totals[2] == [("A", "2.0000")]  # the late, older pull does not win
+    assert spark.read.parquet(f"{sink}/quotes").where("symbol is not null").count() == 1  # superseded rows are gone
     stream.start_quote_stream(spark, landing, sink, checkpoint).awaitTermination()
     assert stream.read_stream_quotes(spark, sink).count() == 1
     held = [(r.pull_id, r.reason) for r in stream.read_quarantine(spark, sink).collect()]
@@ -184,6 +185,59 @@ def test_fetch_lands_failures_as_pulls(spark):
     assert statuses == {"NYSE": "quotes", "NASDAQ": "no_response"}
 
 
+class _ClosedService(_FlakyService):
+    """A made-up service that refuses the login; it must not be asked for quotes."""
+
+    def login(self, username, password):
+        return 200, '<LOGIN Message="Invalid user"/>'
+
+
+def test_backfill_from_the_service_loads_what_it_answers(spark, folder):
+    from quoteflow.plans.loading import reply_report
+    from quoteflow.sources.shipping import ship_with_tasks
+    from quoteflow.sources.transport import fetch_from, landed_logins
+
+    ship_with_tasks(__name__.split(".")[0])
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="quoteflow-service-"))
+    tables = Tables(spark, folder)
+    closed = run_backfill(tables, ws, PARAMS, fetch=fetch_from(_ClosedService, ("user", "secret"), ws))
+    report = reply_report(closed.load).collect()
+    assert report and {(r.status, r.completed) for r in report} == {("not_pulled", False)}
+    opened = run_backfill(tables, ws, PARAMS, fetch=fetch_from(_FlakyService, ("user", "secret"), ws))
+    report = reply_report(opened.load).collect()
+    assert {(r.se, r.status, r.http_status, r.quote_count, r.completed) for r in report} == {
+        ("NYSE", "quotes", 200, 1, True),
+        ("NASDAQ", "no_response", None, 0, False),
+    }
+    flags = dict(_flags(opened.log))
+    assert all(flags[r.file_extraction_id] == ("Y" if r.completed else "N") for r in report)
+    landings = [ws.path("fetched", name) for name in sorted(os.listdir(ws.path("fetched")))]
+    assert spark.read.parquet(landings[0]).where("reply_to = 'quotes'").count() == 0
+    logins = {r.login_id for r in landed_logins(spark, landings[1]).collect()}
+    assert {r.login_id for r in spark.read.parquet(landings[1]).where("reply_to = 'quotes'").collect()} <= logins
+
+
+def test_todays_run_stopped_before_the_alert_stage_leaves_an_open_row(spark, folder, monkeypatch):
+    from quoteflow.plans import today
+
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="quoteflow-stopped-"))
+    tables = Tables(spark, folder)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(today, "finish_alert_stage", stop)
+        with pytest.raises(KeyboardInterrupt):
+            today.run_today(tables, ws, PARAMS)
+    completed = ws.snapshots("file_load_log", schemas.FILE_LOG).read()
+    assert dict(_flags(completed))["20240315-00:00:00NYSE"] == "Y"
+    stopped = ws.snapshots("db_load_log", schemas.DB_LOG).read()
+    assert {r.db_extraction_id: r.db_processed_flag for r in stopped.collect()}["20240315STOCKALERT"] == "N"
+    rerun = today.run_today(tables, ws, PARAMS).db_log
+    assert {r.db_extraction_id: r.db_processed_flag for r in rerun.collect()}["20240315STOCKALERT"] == "Y"
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     from quoteflow.operators import pulls as pull_ops
     from quoteflow.sources.tables import read_pulls, table_path
