@@ -7,9 +7,10 @@ and becomes a variable field otherwise. That gives the leaf's template; lines th
 it too much stand for themselves. A template found in enough documents is
 boilerplate: it stays in the first document that has it and is dropped from all others.
 
-Copies of a document repeat all of its lines, which doesn't make them boilerplate. So
-documents are told apart by their smallest and largest line hash, which copies and most
-near copies share, and a template counts only if most documents that have it differ.
+Copies of a document repeat all of its lines, which doesn't make them boilerplate. So each
+group of copies counts as one document. What tells documents apart is the text that they
+share with the fewest others: a block that many documents end with never decides it, however
+long it is, and a few edited lines don't make a copy another document.
 """
 
 from __future__ import annotations
@@ -25,16 +26,41 @@ TREE_DEPTH = 3
 LEAST_DOCUMENTS = 10
 #: Share of tokens in which a line has to agree with its leaf's template.
 LEAST_AGREEMENT = 0.6
+#: Share of its text that a document has to have for itself, or it is a copy.
+OWN_TEXT = 0.1
 FIELD = "<*>"
 
 
+def _origins(split: DataFrame, held: DataFrame) -> DataFrame:
+    """(doc_id, origin): the same origin for copies of a document, edited ones included.
+
+    ``held`` has the lines whose template occurs in several documents, and in how many.
+    Beginning with the rarest text, a document is followed until ``OWN_TEXT`` of it is
+    covered. If lines of its own suffice, they are its origin. Otherwise it is one of about
+    ``level`` copies, and the most common line that so many share stands for all of them.
+    """
+    lines = F.filter("lines", lambda x: F.trim(x) != "")
+    texts = split.select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"), F.length(F.array_join(lines, "")).alias("total"))
+    shared = held.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("documents", "template", "size"))).alias("shared"), F.sum("size").alias("size"), F.collect_list("line").alias("lines")
+    )
+    start = F.struct((F.col("total") - F.col("size")).alias("size"), F.lit(0).cast("bigint").alias("level"))
+    level = F.aggregate(
+        "shared",
+        start,
+        lambda s, x: F.when(s["size"] >= OWN_TEXT * F.col("total"), s).otherwise(F.struct((s["size"] + x["size"]).alias("size"), x["documents"].alias("level"))),
+    )["level"]
+    alike = F.filter("shared", lambda x: (2 * x["documents"] >= F.col("level")) & (x["documents"] <= 2 * F.col("level")))
+    origin = F.when(F.col("level") == 0, F.array_min(F.array_except("hashes", "lines"))).otherwise(F.array_max(alike)["template"])
+    return shared.join(texts, "doc_id").withColumn("level", level).select("doc_id", origin.alias("origin"))
+
+
 def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, line): hashes of the lines that each document has to lose."""
-    split = documents.filter("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
-    hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    lines = split.select("doc_id", F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("like"), F.explode("lines").alias("text"))
+    split = documents.filter("doc_id is not null and text is not null").select("doc_id", F.array_distinct(F.split("text", "\n")).alias("lines"))
+    lines = split.select("doc_id", F.explode("lines").alias("text"))
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"\S*[0-9]\S*", FIELD)).otherwise(F.col("text"))
-    parsed = lines.select("doc_id", "like", F.xxhash64("text").alias("line"), F.trim(masked).alias("text")).filter("text <> ''")
+    parsed = lines.select("doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.trim(masked).alias("text")).filter("text <> ''")
     n_tokens = F.length("text") - F.length(F.replace("text", F.lit(" ")))
     leaves = parsed.withColumn("leaf", F.xxhash64(n_tokens, F.substring_index("text", " ", TREE_DEPTH)))
     # Documents per leaf: one row for each document and leaf, then a count.
@@ -48,12 +74,14 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     same = F.size(F.filter("tokens", lambda t, i: t == F.element_at("template", i)))
     matches = F.coalesce(same >= LEAST_AGREEMENT * F.size("tokens"), F.lit(False))
     own = F.when(matches, F.col("leaf")).otherwise(F.xxhash64("tokens"))
-    templated = saved(members.join(template, "leaf", "left").select("doc_id", "like", "line", own.alias("template")).distinct())
+    templated = saved(members.join(template, "leaf", "left").select("doc_id", "line", "size", own.alias("template")))
 
-    alike = templated.groupBy("template", "like").agg(F.min("doc_id").alias("first"), F.count("*").alias("documents"))
-    spread = alike.groupBy("template").agg(F.min("first").alias("first"), F.sum("documents").alias("documents"), F.count("*").alias("different"))
+    common = templated.groupBy("template").agg(F.count_distinct("doc_id").alias("documents")).filter(F.col("documents") >= least)
+    held = saved(templated.join(common, "template"))
+    groups = held.drop("documents").join(_origins(split, held), "doc_id").groupBy("template", "origin").agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("documents"))
+    spread = groups.groupBy("template").agg(F.min("first").alias("first"), F.sum("documents").alias("documents"), F.count("*").alias("different"))
     recurring = spread.filter((F.col("different") >= least) & (2 * F.col("different") >= F.col("documents")))
-    return templated.join(recurring, "template").filter("doc_id > first").select("doc_id", "line")
+    return held.join(recurring, "template").filter("doc_id > first").select("doc_id", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -31,6 +31,21 @@ def test_templates_with_fields_are_dropped_but_copies_are_not(spark):
     assert all(after[i * 7].text == before[i * 7] for i in range(30, 73))
 
 
+def test_shared_blocks_are_dropped_but_edited_copies_are_not(spark):
+    draw = random.Random(21)
+    footer = [" ".join(prose(draw, 8)) for _ in range(10)]
+    short = ["\n".join([*(" ".join(prose(draw, 10)) for _ in range(2)), *footer]) for _ in range(40)]
+    base = [" ".join(prose(draw, 9)) for _ in range(30)]
+    edited = []
+    for i in range(60):
+        lines = list(base)
+        lines[draw.randrange(30)] = " ".join(prose(draw, 9))
+        edited.append("\n".join(lines if i % 3 else base))
+    after = {r.doc_id: r.n_dropped for r in drop_recurring_lines(documents(spark, short + edited)).collect()}
+    assert [after[i * 7] for i in range(40)] == [0] + [10] * 39
+    assert not any(after[i * 7] for i in range(40, 100))
+
+
 def test_odd_repeated_and_no_rows(spark):
     table = documents(spark, odd_texts())
     odd = table.union(table).union(table.withColumn("doc_id", F.lit(None).cast("bigint")))
