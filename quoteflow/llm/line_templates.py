@@ -78,9 +78,8 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
 
     common = templated.groupBy("template").agg(F.count_distinct("doc_id").alias("documents")).filter(F.col("documents") >= least)
     held = saved(templated.join(common, "template"))
-    groups = held.drop("documents").join(_origins(split, held), "doc_id").groupBy("template", "origin").agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("documents"))
-    spread = groups.groupBy("template").agg(F.min("first").alias("first"), F.sum("documents").alias("documents"), F.count("*").alias("different"))
-    recurring = spread.filter((F.col("different") >= least) & (2 * F.col("different") >= F.col("documents")))
+    groups = held.join(_origins(split, held), "doc_id").groupBy("template", "origin").agg(F.min("doc_id").alias("first"))
+    recurring = groups.groupBy("template").agg(F.min("first").alias("first"), F.count("*").alias("different")).filter(F.col("different") >= least)
     return held.join(recurring, "template").filter("doc_id > first").select("doc_id", "line")
 
 

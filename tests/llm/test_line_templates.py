@@ -46,6 +46,15 @@ def test_shared_blocks_are_dropped_but_edited_copies_are_not(spark):
     assert not any(after[i * 7] for i in range(40, 100))
 
 
+def test_copies_do_not_shield_a_line_of_other_documents(spark):
+    draw = random.Random(22)
+    common = " ".join(prose(draw, 8))
+    texts = ["\n".join([*(" ".join(prose(draw, 9)) for _ in range(4)), common]) for _ in range(31)]
+    after = {r.doc_id: r for r in drop_recurring_lines(documents(spark, texts[:30] + texts[30:] * 70)).collect()}
+    assert [after[i * 7].n_dropped for i in range(100)] == [0] + [1] * 99
+    assert after[99 * 7].text == texts[30].removesuffix("\n" + common)
+
+
 def test_odd_repeated_and_no_rows(spark):
     table = documents(spark, odd_texts())
     odd = table.union(table).union(table.withColumn("doc_id", F.lit(None).cast("bigint")))
