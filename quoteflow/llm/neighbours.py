@@ -6,8 +6,8 @@ boundary goes to several lists. Lists are found through a graph that links neigh
 centroids, held in memory. A query reads the lists whose centroid is not much farther
 away than the nearest one: few where the data has clusters, many where it has none.
 
-The sample also gives each query a score that its neighbours have to reach, so that long
-lists return few candidates. Equal vectors are indexed once, with the smallest ids that a result can hold. Long lists are
+The sampled vectors in the lists that a query reads also give it a score that its neighbours
+have to reach, so that long lists return few candidates. Equal vectors are indexed once, with the smallest ids that a result can hold. Long lists are
 divided into blocks, each searched on its own.
 """
 
@@ -133,6 +133,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
         return pa.array([lists[:MOST_COPIES].astype(np.int32) for lists, _ in found], pa.list_(pa.int32()))
 
     placed = saved(indexed.withColumn("lists", lists_of("vector")))
+    drawn = placed.orderBy(F.xxhash64("vector"), "key").select("lists").limit(MOST_SAMPLED).collect()  # in the order of the sample
+    sample_lists = np.array([r[0] + r[0][:1] * (MOST_COPIES - len(r[0])) for r in drawn])
     # One row per list, of which there are at most MOST_LISTS.
     sizes = {r[0]: r[1] for r in placed.select(F.explode("lists").alias("list")).groupBy("list").count().collect()}
     own = {r[0]: r[1] for r in placed.groupBy(F.col("lists")[0]).agg(F.sum(F.size("ids"))).collect()}
@@ -149,9 +151,13 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
             if held[lists].sum() <= k:  # too few vectors for a whole result: read on
                 lists = np.argsort(((centroids.points - lifted) ** 2).sum(axis=1), kind="stable")
                 lists = lists[: np.searchsorted(np.cumsum(held[lists]), k + 1) + 1]
-            # No neighbour scores less than the last of as many sampled vectors as are wanted.
-            least = np.partition(sample @ vector, -k - 1)[-k - 1] if len(sample) > k else -np.inf
-            rows.append([dict(list=int(i), block=b, least=least - 1e-9 * abs(least)) for i in lists for b in range(blocks.get(int(i), 0))])
+            # No neighbour scores less than the last of as many sampled vectors as are wanted,
+            # if these are in the lists too.
+            read = np.zeros(len(centroids.points), dtype=bool)
+            read[lists] = True
+            scores = sample[read[sample_lists].any(axis=1)] @ vector
+            least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+            rows.append([dict(list=int(i), block=b, least=least - 1e-9 * np.linalg.norm(vector) * centroids.longest) for i in lists for b in range(blocks.get(int(i), 0))])
         return pa.array(rows, pa.list_(pa.struct([("list", pa.int32()), ("block", pa.int32()), ("least", pa.float64())])))
 
     # Equal queries are searched once.

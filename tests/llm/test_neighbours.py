@@ -51,6 +51,15 @@ def test_recall_with_clusters_and_copies(spark, lengths):
     assert recall(found, expected(ids, vectors, ids[ids % 25 == 0], 10)) >= 0.9
 
 
+def test_full_results_on_vectors_of_low_rank(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(15_000, 8)) @ draw.normal(size=(8, 64)) + draw.normal(size=(15_000, 64)) * 0.3
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>").repartition(4)
+    found = nearest_neighbours(table, table.filter("vec_id % 75 = 0"), 20).groupBy("query_id").count().collect()
+    assert len(found) == 200 and {r["count"] for r in found} == {20}
+
+
 def test_odd_vectors_and_few_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0]), (4, None), (5, [0.0, 0.0]), (6, [nan, 1.0]), (7, [inf, 1.0]), (8, [None, 1.0]), (9, [1.0]), (None, [1.0, 1.0])]
