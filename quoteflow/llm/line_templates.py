@@ -1,7 +1,8 @@
 """Dropping lines that follow a template recurring across documents.
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then by their
-leading tokens. Tokens that hold digits are variable fields from the start. Within a leaf
+leading tokens. Tokens that hold digits are variable fields from the start, if at least half
+of the line are words without digits; rows of numbers are data and stand for themselves. Within a leaf
 that lines of many documents reach, a position keeps its token if most lines agree on it
 and becomes a variable field otherwise. That gives the leaf's template; lines that differ from
 it too much stand for themselves. A template found in enough documents is
@@ -24,11 +25,15 @@ from quoteflow.llm.tables import saved, with_text
 TREE_DEPTH = 3
 #: Documents that a template has to occur in.
 LEAST_DOCUMENTS = 10
-#: Share of tokens in which a line has to agree with its leaf's template.
+#: Share of the tokens after the leading ones in which a line has to agree with its leaf's template.
 LEAST_AGREEMENT = 0.6
 #: Share of its text that a document has to have for itself, or it is a copy.
 OWN_TEXT = 0.1
 FIELD = "<*>"
+#: Characters from which on a repeated line is no accident.
+LONG_LINE = 60
+#: The beginning of a token up to its first letter.
+WORD = r"(?<!\S)[^\s\p{L}]*\p{L}"
 
 
 def _origins(split: DataFrame, held: DataFrame) -> DataFrame:
@@ -59,10 +64,17 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     """(doc_id, line): hashes of the lines that each document has to lose."""
     split = documents.filter("doc_id is not null and text is not null").select("doc_id", F.array_distinct(F.split("text", "\n")).alias("lines"))
     lines = split.select("doc_id", F.explode("lines").alias("text"))
-    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"\S*[0-9]\S*", FIELD)).otherwise(F.col("text"))
-    parsed = lines.select("doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.trim(masked).alias("text")).filter("text <> ''")
-    n_tokens = F.length("text") - F.length(F.replace("text", F.lit(" ")))
-    leaves = parsed.withColumn("leaf", F.xxhash64(n_tokens, F.substring_index("text", " ", TREE_DEPTH)))
+    masked = F.when(F.col("text").rlike("[0-9]"), F.trim(F.regexp_replace("text", r"\S*[0-9]\S*", FIELD)))
+    lines = lines.filter(F.trim("text") != "").withColumn("masked", masked)
+    lines = lines.withColumn("words", F.when(F.col("masked").isNotNull(), F.regexp_count("masked", F.lit(WORD))))
+
+    def spaces(text: str):
+        return F.length(text) - F.length(F.replace(text, F.lit(" ")))
+
+    text = F.when(2 * F.col("words") > spaces("masked"), F.col("masked")).otherwise(F.trim("text"))
+    numbers = F.coalesce((F.col("words") == 0) & (F.length("text") < LONG_LINE), F.lit(False))
+    parsed = lines.select("doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"), numbers.alias("numbers"), text.alias("text"))
+    leaves = parsed.withColumn("leaf", F.xxhash64(spaces("text"), F.substring_index("text", " ", TREE_DEPTH)))
     # Documents per leaf: one row for each document and leaf, then a count.
     busy = leaves.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count("*").alias("documents")).filter(F.col("documents") >= least)
     members = saved(leaves.join(busy.select("leaf"), "leaf").withColumn("tokens", F.split("text", " ")).drop("text"))
@@ -70,15 +82,15 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     sizes = members.groupBy("leaf").agg(F.count("*").alias("lines"))
     seen = members.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
     agreed = seen.join(sizes, "leaf").filter(2 * F.col("n") > F.col("lines"))
-    template = agreed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("template"))
-    same = F.size(F.filter("tokens", lambda t, i: t == F.element_at("template", i)))
-    matches = F.coalesce(same >= LEAST_AGREEMENT * F.size("tokens"), F.lit(False))
+    template = agreed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("template"), F.count_if(F.col("token").rlike(r"\p{L}")).alias("words"))
+    same = F.size(F.filter("tokens", lambda t, i: (i >= TREE_DEPTH) & (t == F.element_at("template", i))))
+    matches = F.coalesce((same >= LEAST_AGREEMENT * (F.size("tokens") - TREE_DEPTH)) & (2 * F.col("words") >= F.size("tokens")), F.lit(False))
     own = F.when(matches, F.col("leaf")).otherwise(F.xxhash64("tokens"))
-    templated = saved(members.join(template, "leaf", "left").select("doc_id", "line", "size", own.alias("template")))
+    templated = saved(members.join(template, "leaf", "left").select("doc_id", "line", "size", "numbers", own.alias("template")))
 
     common = templated.groupBy("template").agg(F.count_distinct("doc_id").alias("documents")).filter(F.col("documents") >= least)
     held = saved(templated.join(common, "template"))
-    groups = held.join(_origins(split, held), "doc_id").groupBy("template", "origin").agg(F.min("doc_id").alias("first"))
+    groups = held.filter("not numbers").join(_origins(split, held), "doc_id").groupBy("template", "origin").agg(F.min("doc_id").alias("first"))
     recurring = groups.groupBy("template").agg(F.min("first").alias("first"), F.count("*").alias("different")).filter(F.col("different") >= least)
     return held.join(recurring, "template").filter("doc_id > first").select("doc_id", "line")
 

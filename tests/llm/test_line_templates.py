@@ -55,6 +55,17 @@ def test_copies_do_not_shield_a_line_of_other_documents(spark):
     assert after[99 * 7].text == texts[30].removesuffix("\n" + common)
 
 
+def test_lines_alike_only_at_the_start_and_rows_of_numbers_stay(spark):
+    draw = random.Random(23)
+    words = sorted(set(prose(draw, 400)))
+    texts = [
+        "\n".join([" ".join(prose(draw, 12)), f"There is a {words[2 * i]} {words[2 * i + 1]}", f"{i} | {i * 7 % 90} | {i * 11 % 90}", f"{i % 2}", f"Volume {i} of the series"])
+        for i in range(40)
+    ]
+    after = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [after[i * 7] for i in range(1, 40)] == [t.rpartition("\n")[0] for t in texts[1:]]
+
+
 def test_odd_repeated_and_no_rows(spark):
     table = documents(spark, odd_texts())
     odd = table.union(table).union(table.withColumn("doc_id", F.lit(None).cast("bigint")))
