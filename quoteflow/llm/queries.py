@@ -16,6 +16,7 @@ from quoteflow.llm import (
     quality,
     repeated_passages,
     secret_scan,
+    source_divergence,
     toxicity,
 )
 from quoteflow.llm.tables import read_corpus
@@ -105,3 +106,8 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = labelled.fold(F.col("doc_id"), 7) == 2
     scored = language_model.score_documents(documents, documents.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words do it."""
+    return source_divergence.source_divergence(read_corpus(spark, tables_dir, "documents"))
