@@ -10,6 +10,7 @@ from quoteflow.llm import (
     labelled,
     language_model,
     line_templates,
+    metric_tree,
     near_duplicates,
     neighbours,
     packing,
@@ -111,3 +112,9 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and which words do it."""
     return source_divergence.source_divergence(read_corpus(spark, tables_dir, "documents"))
+
+
+def find_largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth vector, exactly."""
+    vectors = metric_tree.whole_vectors(read_corpus(spark, tables_dir, "embeddings"))
+    return metric_tree.exact_top_k(vectors, vectors.filter("vec_id % 100 = 0"))
