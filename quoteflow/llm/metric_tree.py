@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quoteflow.llm.tables import saved
 
 #: Entries of a page.
-PAGE = 64
+PAGE = 256
 #: Vectors that the regions are drawn from, and vectors of a tree at most.
 SAMPLE, TREE_VECTORS = 20_000, 65_536
 #: Queries that a task searches in a tree.
@@ -56,9 +56,12 @@ class Sphere(NamedTuple):
         products = vectors.astype(float) @ others.astype(float).T + np.multiply.outer(self.rest(vectors), self.rest(others))
         return np.sqrt(np.maximum(0, 2.0 * self.square - 2 * products))
 
-    def of_scores(self, scores: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Distances to a query stretched to the same length, from its inner products."""
-        stretch = (self.square / max(1.0, float((query.astype(float) ** 2).sum()))) ** 0.5
+    def stretch(self, query: np.ndarray) -> float:
+        """What makes a query as long as the vectors."""
+        return (self.square / max(1.0, float((query.astype(float) ** 2).sum()))) ** 0.5
+
+    def of_scores(self, scores: np.ndarray | int, stretch: float) -> np.ndarray:
+        """Distances to a stretched query, from its inner products."""
         return np.sqrt(np.maximum(0, 2.0 * self.square - 2 * stretch * scores))
 
 
@@ -72,13 +75,14 @@ def build_pages(keys: np.ndarray, vectors: np.ndarray, sphere: Sphere) -> pd.Dat
         if len(under) <= PAGE:
             entries, below, radius = under, np.full(len(under), -1), np.zeros(len(under))
         else:
-            # Each vector goes to the nearest of some that are spread over all.
-            entries = under[np.linspace(0, len(under) - 1, PAGE).astype(int)]
+            # Each vector goes to the nearest of some that are spread over all; as many as fill the pages below.
+            fan = min(PAGE, 3 * len(under) // (2 * PAGE) + 1)
+            entries = under[np.linspace(0, len(under) - 1, fan).astype(int)]
             nearest = np.concatenate([sphere.between(vectors[under[i : i + 4096]], vectors[entries]).argmin(axis=1) for i in range(0, len(under), 4096)])
-            nearest[np.searchsorted(under, entries)] = np.arange(PAGE)
-            below, radius = np.arange(pages, pages + PAGE), np.zeros(PAGE)
-            pages += PAGE
-            for i in range(PAGE):
+            nearest[np.searchsorted(under, entries)] = np.arange(fan)
+            below, radius = np.arange(pages, pages + fan), np.zeros(fan)
+            pages += fan
+            for i in range(fan):
                 members = under[nearest == i]
                 radius[i] = sphere.between(vectors[members], vectors[entries[i]][None]).max()
                 work.append((int(below[i]), members, entries[i]))
@@ -95,33 +99,41 @@ class Tree:
         self.sphere = sphere
         self.key, self.below, self.radius, self.to_parent = (pages[c].to_numpy() for c in ("key", "below", "radius", "to_parent"))
         self.vectors = np.stack(pages["vector"])
+        if sphere.square < 1 << 53:  # then floating point holds all products exactly, and is faster
+            self.vectors = self.vectors.astype(float)
         self.first = np.searchsorted(pages["page"], np.arange(pages["page"].max() + 2))
 
     def search(self, query: np.ndarray, k: int, bound: float) -> list[tuple[int, int]]:
         """The ``k`` vectors with the largest inner products that are at most ``bound`` away,
         as (score, key); equal scores by the smaller key."""
-        slack = self.sphere.slack
-        best: list[tuple[int, int]] = []  # a heap with the worst on top
+        slack, stretch, query = self.sphere.slack, self.sphere.stretch(query), query.astype(self.vectors.dtype)
+        best: list[tuple[int, int]] = []
         opened = [(0.0, 0, None)]  # least distance, page, distance of its routing vector
         while opened and opened[0][0] <= bound + slack:
             _, page, above = heapq.heappop(opened)
-            entries = np.arange(self.first[page], self.first[page + 1])
+            entries = slice(self.first[page], self.first[page + 1])
             if above is not None:  # what the stored distances rule out isn't compared
-                least = np.abs(above - self.to_parent[entries]) - self.radius[entries]
-                entries = entries[least <= bound + slack]
+                possible = np.abs(above - self.to_parent[entries]) - self.radius[entries] <= bound + slack
+                if not possible.all():
+                    entries = np.flatnonzero(possible) + entries.start
             scores = self.vectors[entries] @ query
-            distance = self.sphere.of_scores(scores, query)
-            least = np.maximum(0, distance - self.radius[entries])
-            for i in np.flatnonzero(least <= bound + slack):
-                entry = entries[i]
-                if self.below[entry] >= 0:
-                    heapq.heappush(opened, (least[i], int(self.below[entry]), distance[i]))
-                    continue
-                heapq.heappush(best, (int(scores[i]), -int(self.key[entry])))
-                if len(best) > k:
-                    heapq.heappop(best)
-                if len(best) == k:
-                    bound = min(bound, float(self.sphere.of_scores(np.array(best[0][0]), query)))
+            if self.below[self.first[page]] >= 0:
+                distance = self.sphere.of_scores(scores, stretch)
+                least = np.maximum(0, distance - self.radius[entries])
+                for i in np.flatnonzero(least <= bound + slack):
+                    heapq.heappush(opened, (least[i], int(self.below[entries][i]), distance[i]))
+                continue
+            # The best of the page, with all that equal the last of them.
+            enough = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            enough = max(enough, best[-1][0]) if len(best) == k else enough
+            near = np.flatnonzero(scores >= enough)
+            near = near[self.sphere.of_scores(scores[near], stretch) <= bound + slack]
+            if not len(near):
+                continue
+            keys = self.key[entries]
+            best = heapq.nlargest(k, best + [(int(scores[i]), -int(keys[i])) for i in near])
+            if len(best) == k:
+                bound = min(bound, float(self.sphere.of_scores(best[-1][0], stretch)))
         return [(score, -key) for score, key in best]
 
 
@@ -170,7 +182,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     # Regions: their number and their size both grow with the root of the table.
     sample = np.array([r[0] for r in indexed.orderBy(F.xxhash64("vector"), "key").select("vector").limit(SAMPLE).collect()], dtype=np.int64)
-    centres = sample[: max(1, min(len(sample), int(total**0.5) // 16))]
+    centres = sample[: max(1, min(len(sample), int(total**0.5) // 8))]
 
     @F.arrow_udf("struct<region: int, distance: double>")
     def region_of(found: pa.Array) -> pa.Array:
@@ -198,7 +210,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     def away(found: np.ndarray) -> np.ndarray:
         """Least distance of anything in each tree, for each query."""
-        return np.stack([sphere.of_scores(tree_centres @ q, q) - radii for q in found]) if len(found) else np.zeros((0, len(trees)))
+        return np.stack([sphere.of_scores(tree_centres @ q, sphere.stretch(q)) - radii for q in found]) if len(found) else np.zeros((0, len(trees)))
 
     @F.arrow_udf("int")
     def nearest_tree(found: pa.Array) -> pa.Array:
@@ -232,7 +244,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     @F.arrow_udf("double")
     def distance_of(found: pa.Array, score: pa.Array) -> pa.Array:
         """Distance at which a query has the score; infinite where there is none."""
-        return pa.array([float(sphere.of_scores(np.array(s), q)) if s is not None else np.inf for q, s in zip(_matrix(found), score.to_pylist(), strict=True)], pa.float64())
+        return pa.array([float(sphere.of_scores(s, sphere.stretch(q))) if s is not None else np.inf for q, s in zip(_matrix(found), score.to_pylist(), strict=True)], pa.float64())
 
     worst = near.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).alias("worst"))
     bounded = start.drop("bound").join(worst, "query", "left").withColumn("bound", distance_of("vector", "worst"))
