@@ -66,8 +66,14 @@ def read_pulls(spark: SparkSession, location: str) -> DataFrame:
 
     Rows landed twice are identical, so the physical position is what tells two copies
     apart; operators use it to keep exactly one copy without shuffling payloads.
+
+    Parsing documents is the costly step and a Parquet row group can't be split, so a
+    landing with fewer splits than there are cores is dealt out to all of them. Only the
+    columns that a job reads are moved.
     """
-    return with_position(read_table(spark, location, schemas.QUOTE_PULLS))
+    scan = with_position(read_table(spark, location, schemas.QUOTE_PULLS))
+    cores = spark.sparkContext.defaultParallelism
+    return scan.repartition(cores, SOURCE_ROW) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def with_position(scan: DataFrame) -> DataFrame:
