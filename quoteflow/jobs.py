@@ -54,6 +54,11 @@ def _workspace(spark: SparkSession, job: str) -> Workspace:
     return Workspace(spark, base.fresh("quoteflow", job))
 
 
+def _documents(t: Tables, job: str) -> DataFrame:
+    """The landed pulls with their documents parsed."""
+    return loading.save_documents(t.pulls(), _workspace(t.spark, job))
+
+
 # -- calendar -------------------------------------------------------------------
 
 
@@ -338,7 +343,7 @@ def current_unit_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_unit_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed quotes of each unit's current pull."""
     t, _ = _setup(spark, tables_dir)
-    return pulls.current_unit_quotes(t.pulls())
+    return pulls.current_unit_quotes(_documents(t, "current_unit_quotes"))
 
 
 def pull_attempts_per_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +361,7 @@ def restated_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols occurring more than once in a unit's current document."""
     t, _ = _setup(spark, tables_dir)
-    return reports.repeated_symbols(t.pulls())
+    return reports.repeated_symbols(_documents(t, "repeated_symbols"))
 
 
 def quote_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,6 +483,21 @@ def unit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unit_coverage(t.file_log(), _grid(t, p), pulls.pull_outcomes(t.pulls()))
 
 
+def partial_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current documents without symbols that the days before and after have."""
+    t, _ = _setup(spark, tables_dir)
+    return reports.partial_documents(_documents(t, "partial_documents"))
+
+
+def backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange, the stretches of trading days that the extraction log is missing."""
+    t, p = _setup(spark, tables_dir)
+    planned = backfill_plan.plan_backfill(t.file_log(), t.holidays(), t.served(), p)
+    missing = planned.select(id_exchange("file_extraction_id").alias("se"), date_part("file_extraction_date").alias("extraction_date"))
+    days = calendar.trading_days(calendar.date_spine(spark, p.as_of, p.days_back), t.holidays())
+    return reports.backfill_gaps(missing, days)
+
+
 def ambiguous_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote IDs that name two or more served exchanges."""
     t, _ = _setup(spark, tables_dir)
@@ -508,7 +528,7 @@ def pending_backlog_by_exchange(spark: SparkSession, tables_dir: str) -> DataFra
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's closes with the close before."""
     t, _ = _setup(spark, tables_dir)
-    return history.price_changes(t.pulls())
+    return history.price_changes(_documents(t, "price_changes"))
 
 
 def login_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,6 +543,12 @@ def stage_output_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stage_output_history(t.stage_runs(), t.pulls())
 
 
+def quote_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each value that a quote had over its unit's pulls, with the time it was known."""
+    t, _ = _setup(spark, tables_dir)
+    return history.quote_versions(_documents(t, "quote_versions"))
+
+
 # -- downstream stage bodies ------------------------------------------------------------
 
 
@@ -560,4 +586,4 @@ def pending_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed unit, how many quotes of its current document break each alert rule."""
     t, _ = _setup(spark, tables_dir)
-    return warehouse.quote_sanity(pulls.current_unit_quotes(t.pulls()))
+    return warehouse.quote_sanity(pulls.current_unit_quotes(_documents(t, "quote_sanity")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quoteflow import codes
 from quoteflow.functions import parse_day_text, to_price, to_whole
 from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW
-from quoteflow.sources.xml import QUOTE_TEXT_FIELDS, parse_quote_documents, parse_quote_documents_any_tag
+from quoteflow.sources.xml import PARSED_COLUMNS, QUOTE_TEXT_FIELDS, parse_quote_documents, parse_quote_documents_any_tag
 
 PULL_COLUMNS = [
     "pull_id",
@@ -93,6 +93,18 @@ def with_copy_key(pulls: DataFrame) -> DataFrame:
     return pulls.dropDuplicates(["pull_id"]).withColumn(SOURCE_FILE, F.lit("")).withColumn(SOURCE_ROW, F.col("pull_id"))
 
 
+def with_documents(pulls: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the pulls with what their documents hold (``PARSED_COLUMNS``).
+
+    Documents are parsed here unless ``pulls`` comes from
+    :func:`quoteflow.plans.loading.save_documents`, which has done so already. All functions
+    on pulls take either.
+    """
+    if all(c in pulls.columns for c in PARSED_COLUMNS):
+        return pulls.select(*columns, *PARSED_COLUMNS)
+    return parse_quote_documents(pulls.select(*columns, "payload")).drop("payload")
+
+
 def pulls_of_units(pulls: DataFrame, units: DataFrame) -> DataFrame:
     """The landed pulls of the given units (``se``, ``quote_date``), still unparsed.
 
@@ -113,7 +125,7 @@ def pull_outcomes(pulls: DataFrame) -> DataFrame:
     """
     keyed = with_copy_key(pulls)
     rest = [c for c in OUTCOME_COLUMNS if c != "pull_id"]
-    parsed = parse_quote_documents(keyed.select(*[c for c in PULL_COLUMNS if c in OUTCOME_COLUMNS or c == "payload"], *COPY_KEY))
+    parsed = with_documents(keyed, *[c for c in PULL_COLUMNS if c in OUTCOME_COLUMNS], *COPY_KEY)
     # Copies are identical, so any copy's value serves; one aggregate per column lets
     # Catalyst drop the columns a caller never reads.
     first = parsed.groupBy("pull_id").agg(
@@ -186,10 +198,9 @@ def quote_elements(pulls: DataFrame, chosen: DataFrame) -> DataFrame:
     runtime estimate can make it broadcast documents. Only the chosen documents are
     parsed here.
     """
-    docs = with_copy_key(pulls).select(*COPY_KEY, "se", "quote_date", "payload")
-    picked = docs.join(chosen.select(*COPY_KEY), COPY_KEY, "left_semi")
-    parsed = parse_quote_documents(picked).drop("payload", "status", "message", "quote_count")
-    return parsed.select(*[c for c in parsed.columns if c != "quotes"], F.inline("quotes"))
+    picked = with_copy_key(pulls).join(chosen.select(*COPY_KEY), COPY_KEY, "left_semi")
+    columns = [*COPY_KEY, "se", "quote_date"]
+    return with_documents(picked, *columns).select(*columns, F.inline("quotes"))
 
 
 def typed_quotes(rows: DataFrame, se_col: str = "se", day_col: str = "quote_date", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow import codes
@@ -18,12 +18,13 @@ from quoteflow.operators.pulls import (
     COPY_KEY,
     is_usable,
     with_copy_key,
+    with_documents,
     pull_outcomes,
     quote_elements,
     unit_pulls,
     current_pulls,
 )
-from quoteflow.sources.xml import parse_login_replies, parse_quote_documents
+from quoteflow.sources.xml import parse_login_replies
 
 
 def pull_attempts_per_unit(outcomes: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def pull_versions(pulls: DataFrame) -> DataFrame:
     The rows are sorted before hashing, so element order does not matter and two
     pulls share a fingerprint exactly when they hold the same quotes.
     """
-    parsed = parse_quote_documents(with_copy_key(pulls).select("pull_id", "se", "quote_date", "pulled_at", "payload"))
+    parsed = with_documents(with_copy_key(pulls), "pull_id", "se", "quote_date", "pulled_at")
     usable = parsed.where(is_usable())
     fingerprint = F.sha2(F.to_json(F.array_sort(F.transform("quotes", _typed_struct))), 256)
     versions = usable.select("pull_id", "se", "quote_date", "pulled_at", fingerprint.alias("version"))
@@ -159,18 +160,60 @@ _NUMERIC_ATTRIBUTES = (("Open", "open_text"), ("High", "high_text"), ("Low", "lo
 
 def quote_conversion_failures(pulls: DataFrame) -> DataFrame:
     """Attribute values present and non-empty that do not convert to numbers."""
-    parsed = parse_quote_documents(with_copy_key(pulls).select("pull_id", *COPY_KEY, "payload")).where(is_usable())
-    rows = parsed.select("pull_id", *COPY_KEY, F.posexplode("quotes").alias("_pos", "_q")).select("pull_id", *COPY_KEY, "_pos", "_q.*")
+    parsed = with_documents(with_copy_key(pulls), "pull_id").where(is_usable())
+    rows = parsed.select("pull_id", F.posexplode("quotes").alias("_pos", "_q")).select("pull_id", "_pos", "_q.*")
     cells = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(col).alias("value_text")) for name, col in _NUMERIC_ATTRIBUTES])
-    long = rows.select("pull_id", *COPY_KEY, "_pos", "symbol", F.inline(cells))
+    long = rows.select("pull_id", "_pos", "symbol", F.inline(cells))
     converted = F.when(F.col("attribute") == "Volume", to_whole("value_text").cast("string")).otherwise(
         to_price("value_text").cast("string")
     )
     failed = long.where(F.col("value_text").isNotNull() & (F.col("value_text") != "") & converted.isNull())
-    # The same element of two copies of one pull fails twice; keep the first copy's rows.
-    first_copy = failed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY)).alias("_first"))
-    kept = failed.join(first_copy, "pull_id").where(F.struct(*COPY_KEY) == F.col("_first"))
-    return kept.select("pull_id", "symbol", "attribute", "value_text")
+    # The same element of two copies of one pull fails twice.
+    return failed.dropDuplicates(["pull_id", "_pos", "attribute"]).select("pull_id", "symbol", "attribute", "value_text")
+
+
+def partial_documents(pulls: DataFrame) -> DataFrame:
+    """Current documents that lack symbols which the exchange's documents before and after have.
+
+    Days without a quote are skipped over. At either end only the one neighbour counts, and
+    symbols are compared without surrounding spaces. Each document hands its symbols to its
+    neighbours, so that no exchange's symbols ever meet in one task.
+    """
+    current = current_pulls(pull_outcomes(pulls)).where(F.col("current_status") == codes.QUOTES)
+    days = Window.partitionBy("se").orderBy("quote_date")
+    around = F.array(*[F.struct(f(F.struct("quote_date")).over(days).alias("day")) for f in (F.lag, F.lead)])
+    current = current.select("se", "quote_date", "pull_id", "pulled_at", *COPY_KEY, F.transform(around, lambda n: n["day"]["quote_date"]).alias("_around"))
+    current = current.withColumn("_around", F.filter("_around", lambda day: day.isNotNull()))
+    symbols = quote_elements(pulls, current).select(*COPY_KEY, F.trim("symbol").alias("symbol")).where(F.col("symbol") != "").distinct()
+    has = symbols.join(current.select("se", "quote_date", "_around", *COPY_KEY), COPY_KEY)
+    told = has.select("se", "symbol", F.explode("_around").alias("quote_date"), F.lit(1).alias("_near"), F.lit(0).alias("_own")).unionByName(
+        has.select("se", "symbol", "quote_date", F.lit(0).alias("_near"), F.lit(1).alias("_own"))
+    )
+    known = told.groupBy("se", "quote_date", "symbol").agg(F.sum("_near").alias("_near"), F.sum("_own").alias("_own"))
+    lacks = (F.col("_own") == 0) & (F.col("_near") == F.size("_around"))
+    counted = current.join(known, ["se", "quote_date"]).groupBy("se", "quote_date", "pull_id", "pulled_at").agg(
+        F.sum("_own").cast("bigint").alias("symbols"), F.count_if(lacks).alias("missing")
+    )
+    return counted.where(F.col("missing") > 0)
+
+
+def backfill_gaps(missing: DataFrame, trading: DataFrame) -> DataFrame:
+    """Planned days (``se``, ``extraction_date``) joined into gaps of consecutive trading days.
+
+    ``trading`` lists the trading days of the window, at most one row per day; its numbering
+    tells which days follow each other across weekends and closures. ``ongoing`` gaps reach
+    the latest trading day.
+    """
+    numbered = trading.select("extraction_date", F.row_number().over(Window.orderBy("extraction_date")).alias("_day"), F.max("extraction_date").over(Window.partitionBy()).alias("_latest"))
+    # Consecutive days have the same difference between their place among all days and among the missing ones.
+    place = F.row_number().over(Window.partitionBy("se").orderBy("extraction_date"))
+    runs = missing.join(F.broadcast(numbered), "extraction_date").withColumn("_gap", F.col("_day") - place)
+    return runs.groupBy("se", "_gap").agg(
+        F.min("extraction_date").alias("first_date"),
+        F.max("extraction_date").alias("last_date"),
+        F.count("*").alias("missing_days"),
+        (F.max("extraction_date") == F.max("_latest")).alias("ongoing"),
+    ).drop("_gap")
 
 
 def unit_coverage(log: DataFrame, grid: DataFrame, outcomes: DataFrame) -> DataFrame:

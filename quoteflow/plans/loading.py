@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import codes, schemas
-from quoteflow.operators.pulls import COPY_KEY, current_pulls, pull_outcomes, pulls_of_units, quote_elements, typed_quotes
+from quoteflow.operators.pulls import (
+    COPY_KEY,
+    PULL_COLUMNS,
+    current_pulls,
+    pull_outcomes,
+    pulls_of_units,
+    quote_elements,
+    typed_quotes,
+    with_copy_key,
+    with_documents,
+)
 from quoteflow.sources.store import Workspace, replace_table
 
 UNIT_COLUMNS = ["file_extraction_id", "se", "quote_date"]
@@ -77,6 +87,17 @@ class LoadResult:
     outcomes: DataFrame
 
 
+def save_documents(pulls: DataFrame, workspace: Workspace) -> DataFrame:
+    """Parse every landed document once and save what it holds in place of its payload.
+
+    For jobs that first choose pulls by their status and then read their quotes.
+    """
+    location = workspace.fresh("documents")
+    documents = with_documents(with_copy_key(pulls), *[c for c in PULL_COLUMNS if c != "payload"], *COPY_KEY)
+    documents.write.parquet(location)
+    return pulls.sparkSession.read.schema(documents.schema).parquet(location)
+
+
 def index_pulls(pulls: DataFrame, workspace: Workspace) -> DataFrame:
     """Parse every landed pull once and save the compact outcome of each (no payloads).
 
