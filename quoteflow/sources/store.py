@@ -56,7 +56,14 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
-def _stamp() -> str:
+def committed(spark: SparkSession, path: str, part: str) -> list[str]:
+    """The folders below ``path`` in which ``part`` was written to its end, oldest first."""
+    fs, jpath = _fs(spark, f"{path}/*/{part}/_SUCCESS")
+    return sorted(status.getPath().getParent().getParent().toString() for status in fs.globStatus(jpath) or [])
+
+
+def fresh_name() -> str:
+    """A folder name that sorts after every earlier one."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -72,7 +79,7 @@ class Workspace:
 
     def fresh(self, *parts: str) -> str:
         """A new folder name under ``parts`` that sorts after every earlier one."""
-        return self.path(*parts, _stamp())
+        return self.path(*parts, fresh_name())
 
     def snapshots(self, name: str, schema: T.StructType, seed: str | None = None) -> SnapshotTable:
         return SnapshotTable(self, name, schema, seed)

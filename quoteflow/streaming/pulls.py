@@ -3,37 +3,31 @@
 Pulls are read from a landing folder as a file stream with a fixed schema. Each
 micro-batch is parsed on the executors and written by ``foreachBatch``:
 
-* ``pulls``: one compact row per usable pull, in a ``batch_id=N`` folder per batch. It
-  tells which pull is a unit's current one: the latest ``pulled_at``, ties to the larger
-  ``pull_id``, whatever the arrival order;
-* ``quotes``: the quotes of each unit's current pull. A batch replaces the units whose
-  current pull it brings, also by nothing when the new document is an empty day, and
-  leaves all others as they are, so a late older pull changes nothing;
+* ``quotes``: the quotes of each unit's newest usable pull, as a change of a
+  :class:`~quoteflow.sources.unit_store.UnitStore`. The pull with the latest ``pulled_at``
+  stands, ties to the larger ``pull_id``, whatever the arrival order, and an empty day
+  replaces quotes too. A batch neither reads nor rewrites what earlier ones brought;
 * ``quarantine``: unusable pulls with the reason, in a folder per batch.
 
-Replaying a batch after a restart writes the same folders again, so nothing is
-duplicated or lost.
+Replaying a batch after a restart repeats a change that counts once, so nothing is duplicated
+or lost. A long-running stream should call :func:`compact_stream_quotes` now and then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
 from quoteflow.operators.pulls import COPY_KEY, is_usable, typed_quotes
-from quoteflow.plans.stages import read_stage_table, write_stage_output
 from quoteflow.sources.store import list_folders
-from quoteflow.sources.tables import SOURCE_FILE, SOURCE_ROW, with_position
+from quoteflow.sources.tables import with_position
+from quoteflow.sources.unit_store import UnitStore
 from quoteflow.sources.xml import parse_quote_documents
 
 QUARANTINE_COLUMNS = ["pull_id", "se", "quote_date", "pulled_at", "reason", "fetch_error", "http_status"]
-_INDEX_ROW = T.StructType(
-    [schemas.QUOTE_PULLS[c] for c in ("pull_id", "se", "quote_date", "pulled_at")]
-    + [T.StructField(SOURCE_FILE, T.StringType(), True), T.StructField(SOURCE_ROW, T.LongType(), True)]
-)
 _QUARANTINE_ROW = T.StructType(
     [schemas.QUOTE_PULLS[c] for c in ("pull_id", "se", "quote_date", "pulled_at")]
     + [T.StructField("reason", T.StringType(), True), schemas.QUOTE_PULLS["fetch_error"], schemas.QUOTE_PULLS["http_status"]]
@@ -53,8 +47,10 @@ def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
 
-def _unit() -> Column:
-    return F.concat_ws("-", "quote_date", "se").alias("unit")
+def _quote_store(spark: SparkSession, sink: str) -> UnitStore:
+    rank = T.StructType([schemas.QUOTE_PULLS["pulled_at"], schemas.QUOTE_PULLS["pull_id"]])
+    schema = T.StructType([schemas.QUOTE_PULLS["quote_date"], *schemas.EOD.fields])
+    return UnitStore(spark, f"{sink}/quotes", schema, ("se", "quote_date"), rank)
 
 
 def ingest_batch(sink: str, quarantine: str | None = None):
@@ -70,14 +66,12 @@ def ingest_batch(sink: str, quarantine: str | None = None):
         try:
             facts = ["se", "quote_date", "pulled_at", "status", "quote_count", "fetch_error", "http_status"]
             pulls = parsed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY, *facts)).alias("_pull")).select("pull_id", "_pull.*")
-            _write_batch(pulls.where(is_usable()).select(*_INDEX_ROW.fieldNames()), f"{sink}/pulls", batch_id)
             held = pulls.where(~is_usable()).withColumnRenamed("status", "reason")
             _write_batch(held.select(*QUARANTINE_COLUMNS), quarantine, batch_id)
-            current = current_stream_pulls(batch.sparkSession, sink).where(F.col("batch_id") == batch_id)
-            rows = parsed.join(current.select(*COPY_KEY), COPY_KEY, "left_semi").select(
-                _unit(), "se", "quote_date", F.inline("quotes")
-            )
-            write_stage_output(typed_quotes(rows, keep=("unit",)), f"{sink}/quotes", current.select(_unit()), ("unit",))
+            newest = F.max(F.struct("pulled_at", "pull_id", *COPY_KEY)).alias("_newest")
+            current = pulls.where(is_usable()).groupBy("se", "quote_date").agg(newest).select("se", "quote_date", "_newest.*")
+            rows = parsed.join(current.select(*COPY_KEY), COPY_KEY, "left_semi").select("se", "quote_date", F.inline("quotes"))
+            _quote_store(batch.sparkSession, sink).replace(typed_quotes(rows, keep=("quote_date",)), current)
         finally:
             parsed.unpersist()
 
@@ -124,19 +118,17 @@ def _read_sink(spark: SparkSession, location: str, columns: list[str], schema: T
     return spark.read.option("basePath", location).parquet(f"{location}/batch_id=*").select(*columns, F.col("batch_id").cast("long"))
 
 
-def current_stream_pulls(spark: SparkSession, sink: str) -> DataFrame:
-    """Per unit, the current pull among all ingested ones, its copy and the batch that holds it."""
-    index = _read_sink(spark, f"{sink}/pulls", _INDEX_ROW.fieldNames(), _INDEX_ROW)
-    newest = F.struct("pulled_at", "pull_id", F.negative("batch_id"))
-    current = index.groupBy("se", "quote_date").agg(F.max_by(F.struct("pull_id", "batch_id", *COPY_KEY), newest).alias("_cur"))
-    return current.select("se", "quote_date", "_cur.*")
-
-
 def read_stream_quotes(spark: SparkSession, sink: str) -> DataFrame:
     """The quotes of every unit's current pull, as they stand in the sink."""
-    if not list_folders(spark, f"{sink}/quotes"):
-        return spark.createDataFrame([], schemas.EOD)
-    return read_stage_table(spark, f"{sink}/quotes", schemas.EOD)
+    return _quote_store(spark, sink).read().select(*schemas.EOD.fieldNames())
+
+
+def compact_stream_quotes(spark: SparkSession, sink: str) -> list[str]:
+    """Gather the quotes that stand into one change. Returns the folders that are no longer
+    needed."""
+    store = _quote_store(spark, sink)
+    store.compact()
+    return store.superfluous()
 
 
 def read_quarantine(spark: SparkSession, sink: str, quarantine: str | None = None) -> DataFrame:
@@ -148,7 +140,7 @@ def read_quarantine(spark: SparkSession, sink: str, quarantine: str | None = Non
 
 
 __all__ = [
-    "current_stream_pulls",
+    "compact_stream_quotes",
     "ingest_batch",
     "pull_stream",
     "read_quarantine",

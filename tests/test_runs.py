@@ -126,7 +126,9 @@ def test_stream_restatement_late_pull_and_restart(spark):
     assert totals[0] == [("A", "1.0000"), ("B", "1.0000")]
     assert totals[1] == [("A", "2.0000")]
     assert totals[2] == [("A", "2.0000")]  # the late, older pull does not win
-    assert spark.read.parquet(f"{sink}/quotes").where("symbol is not null").count() == 1  # superseded rows are gone
+    superfluous = stream.compact_stream_quotes(spark, sink)
+    assert len(superfluous) == 3
+    assert spark.read.parquet(f"{sink}/quotes/compacted/*/rows").count() == 1  # superseded rows are gone
     stream.start_quote_stream(spark, landing, sink, checkpoint).awaitTermination()
     assert stream.read_stream_quotes(spark, sink).count() == 1
     held = [(r.pull_id, r.reason) for r in stream.read_quarantine(spark, sink).collect()]
