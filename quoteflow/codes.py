@@ -20,6 +20,7 @@ ALERT_VERSION = "100"
 # record_source of the rows each job writes.
 BACKFILL_SOURCE = "backfill_job"
 TODAY_SOURCE = "today_job"
+REFRESH_SOURCE = "refresh_job"
 
 # Time part of every unit ID: the unit date at midnight, as yyyyMMdd-HH:mm:ss.
 UNIT_TIME_SUFFIX = "-00:00:00"

@@ -34,7 +34,7 @@ from quoteflow.plans import loading
 from quoteflow.plans import today as today_plan
 from quoteflow.plans import warehouse
 from quoteflow.plans.params import RunParams
-from quoteflow.plans import stages
+from quoteflow.plans import stage_runs, stages
 from quoteflow.plans.stages import file_log_table
 from quoteflow.sources import jdbc
 from quoteflow.sources.store import Workspace, shared_root
@@ -543,6 +543,30 @@ def stage_output_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stage_output_history(t.stage_runs(), t.pulls())
 
 
+def _replayed(t: Tables, ws: Workspace):
+    """The landed documents, and a store with the output of all recorded stage runs."""
+    documents, store = loading.save_documents(t.pulls(), ws), stage_runs.run_output(t.spark, ws.path("run_output"))
+    stage_runs.replay_runs(t.stage_runs(), documents, store)
+    return documents, store
+
+
+def rebuild_stage_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load stage's output, rebuilt from its recorded runs and compacted."""
+    t, _ = _setup(spark, tables_dir)
+    _, store = _replayed(t, _workspace(spark, "rebuild_stage_output"))
+    store.compact()
+    return store.read()
+
+
+def refresh_stage_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes that change in the stage output when it takes up all restated documents."""
+    t, p = _setup(spark, tables_dir)
+    ws = _workspace(spark, "refresh_stage_output")
+    documents, store = _replayed(t, ws)
+    runs = ws.snapshots("stage_runs", schemas.STAGE_RUNS, t.path("stage_runs"))
+    return stage_runs.refresh_output(store, runs, documents, ws, p.now)
+
+
 def quote_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each value that a quote had over its unit's pulls, with the time it was known."""
     t, _ = _setup(spark, tables_dir)
