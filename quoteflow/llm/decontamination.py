@@ -197,6 +197,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     All columns stay; null and empty texts have no words and stay as they are.
     """
-    scanned = documents.withColumn("_hits", benchmark_hits(F.col("text"), build_automaton(benchmark)))
+    hits = benchmark_hits(F.col("text"), build_automaton(benchmark))
+    # The output of a generator is computed once; the filter would otherwise scan all texts again.
+    scanned = documents.select("*", F.explode(F.array(hits)).alias("_hits"))
     clean = scanned.filter(~is_contaminated(F.col("_hits")))
     return with_text(clean, F.coalesce(F.col("_hits.cleaned"), F.col("text"))).drop("_hits")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import saved
+from quoteflow.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -80,7 +81,7 @@ def token_pieces(text: Column, ranks: str, most: int = SEQUENCE_TOKENS, with_ids
     @F.arrow_udf(f"array<struct<{ddl}>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(ranks)
-        for texts in batches:
+        for texts in (batch[a:b] for batch in batches for a, b in slices(batch)):  # token ids take more room than text
             documents = []
             for x in texts:
                 ids = encoder.encode(x.as_py() or "") + end
