@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept and returns those it keeps, with
 the same columns; the last one returns the packed pieces. Between stages the documents
-are written as Parquet to the shared folder, so a stage that fails is all that is redone.
+are written as Parquet to the shared folder, so a lost executor never takes the work of an
+earlier stage with it. A run that stopped starts again from the first stage.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def pull_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return with_position(reader.parquet(landing))
 
 
-def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
 
@@ -67,7 +67,7 @@ def ingest_batch(sink: str, quarantine: str | None = None):
             facts = ["se", "quote_date", "pulled_at", "status", "quote_count", "fetch_error", "http_status"]
             pulls = parsed.groupBy("pull_id").agg(F.min(F.struct(*COPY_KEY, *facts)).alias("_pull")).select("pull_id", "_pull.*")
             held = pulls.where(~is_usable()).withColumnRenamed("status", "reason")
-            _write_batch(held.select(*QUARANTINE_COLUMNS), quarantine, batch_id)
+            write_batch(held.select(*QUARANTINE_COLUMNS), quarantine, batch_id)
             newest = F.max(F.struct("pulled_at", "pull_id", *COPY_KEY)).alias("_newest")
             current = pulls.where(is_usable()).groupBy("se", "quote_date").agg(newest).select("se", "quote_date", "_newest.*")
             rows = parsed.join(current.select(*COPY_KEY), COPY_KEY, "left_semi").select("se", "quote_date", F.inline("quotes"))
