@@ -112,7 +112,9 @@ def pulls_of_units(pulls: DataFrame, units: DataFrame) -> DataFrame:
     unique, so a unit pulled very often doesn't gather in one task.
     """
     keyed = with_copy_key(pulls)
-    wanted = keyed.select("se", "quote_date", *COPY_KEY).join(units.select("se", "quote_date"), ["se", "quote_date"], "left_semi")
+    asked = units.select(F.col("se").alias("_se"), F.col("quote_date").alias("_day"))
+    same = F.col("se").eqNullSafe(F.col("_se")) & F.col("quote_date").eqNullSafe(F.col("_day"))  # replies to undated units have no date
+    wanted = keyed.select("se", "quote_date", *COPY_KEY).join(asked, same, "left_semi")
     return keyed.join(wanted.select(*COPY_KEY), COPY_KEY, "left_semi")
 
 

@@ -8,6 +8,7 @@ a partition or new pulls land meanwhile.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,10 +145,9 @@ def reply_report(load: LoadResult) -> DataFrame:
     units = load.loaded.select(*UNIT_COLUMNS, F.lit(True).alias("completed")).unionByName(
         load.unloaded.select(*UNIT_COLUMNS, F.lit(False).alias("completed"))
     )
-    replies = load.outcomes.select(
-        F.col("file_extraction_id").alias("_id"), F.col("quote_date").alias("_date"), "http_status", "status", "quote_count"
-    )
-    same_unit = (F.col("file_extraction_id") == F.col("_id")) & F.col("quote_date").eqNullSafe(F.col("_date"))
+    latest = F.max_by(F.struct("http_status", "status", "quote_count"), F.struct("pulled_at", "pull_id")).alias("_reply")
+    replies = load.outcomes.groupBy(F.col("se").alias("_se"), F.col("quote_date").alias("_date")).agg(latest).select("_se", "_date", "_reply.*")
+    same_unit = F.col("se").eqNullSafe(F.col("_se")) & F.col("quote_date").eqNullSafe(F.col("_date"))
     return units.join(replies, same_unit, "left").select(
         *UNIT_COLUMNS,
         "http_status",
@@ -155,3 +155,17 @@ def reply_report(load: LoadResult) -> DataFrame:
         F.coalesce("quote_count", F.lit(0)).alias("quote_count"),
         "completed",
     )
+
+
+def landed_or_fetched(landed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A fetch that goes on after one that stopped: it requests only units without a usable
+    pull among ``landed``, and returns the current one of these for the others."""
+
+    def run(units: DataFrame) -> DataFrame:
+        current = current_pulls(pull_outcomes(pulls_of_units(landed, units)))
+        missing = units.join(current, ["se", "quote_date"], "left_anti")
+        columns = [*PULL_COLUMNS, *COPY_KEY]
+        known = with_copy_key(landed).join(current.select(*COPY_KEY), COPY_KEY, "left_semi")
+        return fetch(missing).select(*columns).unionByName(known.select(*columns))
+
+    return run

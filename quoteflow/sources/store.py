@@ -14,6 +14,7 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -44,6 +45,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its store, for readers other than Spark."""
+    fs, jpath = _fs(spark, path)
+    return re.sub("^file:/+", "file:///", fs.makeQualified(jpath).toString())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)

@@ -187,6 +187,50 @@ def test_fetch_lands_failures_as_pulls(spark):
     assert statuses == {"NYSE": "quotes", "NASDAQ": "no_response"}
 
 
+class _ExpiringService(_FlakyService):
+    """A made-up service whose tokens are good for two requests; it keeps its requests in a folder."""
+
+    def __init__(self, folder, fail_at=None):
+        self.folder, self.fail_at, self.left = folder, fail_at, 0
+
+    def login(self, username, password):
+        self.left = 2
+        return super().login(username, password)
+
+    def quotes(self, token, exchange, quote_date):
+        if exchange == self.fail_at:
+            raise KeyboardInterrupt  # the task is lost
+        self.left -= 1
+        if self.left < 0:
+            return 200, '<RESPONSE Message="invalid TOKEN"/>'
+        with open(os.path.join(self.folder, f"{exchange}-{os.urandom(8).hex()}"), "w"):
+            return (200, '<RESPONSE Message="Invalid Token"/>') if exchange == "E1" else super().quotes(token, exchange, quote_date)
+
+
+def test_expired_tokens_and_lost_tasks_cost_no_unit(spark):
+    import functools
+
+    from quoteflow.sources.shipping import ship_with_tasks
+    from quoteflow.sources.transport import fetch_payloads, landed_logins
+
+    ship_with_tasks(__name__.split(".")[0])
+    units = spark.createDataFrame([(f"E{i}", "20240314", f"20240314-00:00:00E{i}") for i in range(7)] + [("E9", None, "x")], "se string, quote_date string, file_extraction_id string").coalesce(1)
+    root = tempfile.mkdtemp(prefix="quoteflow-expiring-")
+    asked, landing = os.path.join(root, "asked"), os.path.join(root, "landing")
+    os.mkdir(asked)
+    with pytest.raises(Exception, match="KeyboardInterrupt|Python worker"):
+        fetch_payloads(units, functools.partial(_ExpiringService, asked, "E5"), ("user", "secret"), landing, partitions=1)
+    done = len(os.listdir(asked))
+    landed = fetch_payloads(units, functools.partial(_ExpiringService, asked), ("user", "secret"), landing, partitions=1).collect()
+    assert sorted(r.se for r in landed) == ["E0", "E1", "E2", "E3", "E4", "E5", "E6", "E9"]
+    payloads = {r.se: r.payload for r in landed}
+    assert payloads["E9"] is None and all("QUOTES" in p or se == "E1" for se, p in payloads.items() if p)
+    requests = [name[:2] for name in os.listdir(asked)]
+    assert all(requests.count(se) == 1 for se in payloads if se not in ("E1", "E9")) and done < len(requests)
+    logins = {r.login_id for r in landed_logins(spark, landing).collect()}
+    assert {r.login_id for r in landed if r.se != "E9"} <= logins and len(logins) >= 4
+
+
 class _ClosedService(_FlakyService):
     """A made-up service that refuses the login; it must not be asked for quotes."""
 
