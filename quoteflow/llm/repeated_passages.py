@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import saved
-from quoteflow.llm.words import find_words, slices, window_hashes, window_starts, word_hashes
+from quoteflow.llm.words import find_words, sequence_digests, slices, window_hashes, window_starts, word_hashes
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 16
@@ -54,7 +54,7 @@ def _marks(size: int):
     def marks(texts: pa.Array) -> pa.Array:
         parts = []
         for words, hashes, starts, _, anchors in _windows(texts, size):
-            whole = window_hashes(hashes, words.first[:-1], words.counts())
+            whole = sequence_digests(hashes, words.first)
             text_of = words.text_of()[starts]
             new = np.ones(len(anchors), dtype=bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1])
@@ -134,7 +134,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS) ->
     repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
     wanted = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     windows = saved(texts.join(wanted, "doc_id").select("doc_id", F.explode(_windows_at(size)("text", "anchors")).alias("w")).select("doc_id", "w.*"))
-    first_seen = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    # Saved, so that Spark can split the join at a window that very many documents have.
+    first_seen = saved(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last"))
     covered = windows.join(first_seen, "window").filter("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy"))
     copies = judged.filter("doc_id > first").select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")).distinct()
     result = texts.join(covered.union(copies), "doc_id", "left").withColumn("k", _keep(size)("text", "starts", "copy"))

@@ -9,6 +9,7 @@ a character. Empty and null texts have no words.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ import pyarrow.compute as pc
 #: Bytes of text handled at a time; a longer text makes a slice of its own.
 SLICE_BYTES = 1_000_000
 
+#: Words of so many bytes get a digest: on long regular sequences, polynomials modulo a power of
+#: two collide.
+LONG_WORD = 64
+
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -119,7 +124,20 @@ def word_hashes(words: Words, most_bytes: int | None = None) -> np.ndarray:
     """A 64-bit hash of each word, or of its first bytes; equal words have equal hashes in
     every batch."""
     end = words.end if most_bytes is None else np.minimum(words.end, words.start + most_bytes)
-    return _range_hashes(words.data + np.uint64(1), words.start, end, _BYTE_BASE)
+    hashes = _range_hashes(words.data + np.uint64(1), words.start, end, _BYTE_BASE)
+    for i in np.flatnonzero(end - words.start >= LONG_WORD):
+        hashes[i] = _digest(words.data[words.start[i] : end[i]])
+    return hashes
+
+
+def _digest(values: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little")
+
+
+def sequence_digests(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of all words of each text. Unlike a polynomial it is safe for sequences
+    of any length."""
+    return np.array([_digest(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)], dtype=np.uint64)
 
 
 def window_hashes(hashes: np.ndarray, start: np.ndarray, size: int | np.ndarray) -> np.ndarray:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+
 from quoteflow.llm.repeated_passages import remove_repeated_passages
+from quoteflow.llm.words import find_words, word_hashes
 from tests.llm.rows import corpus, documents, odd_texts
 
 
@@ -34,3 +37,14 @@ def test_no_rows_and_repeated_rows(spark):
     nameless = table.selectExpr("cast(null as bigint) doc_id", "text", "1 start")
     rows = remove_repeated_passages(table.union(table).select("doc_id", "text").union(nameless.select("doc_id", "text"))).collect()
     assert [r.n_removed for r in rows] == [0, 0, 0]
+
+
+def test_regular_texts_and_words_are_no_copies_of_each_other(spark):
+    """Sequences in Thue-Morse order have equal polynomials modulo 2**64."""
+    order = [bin(i).count("1") % 2 for i in range(1024)]
+    texts = [" ".join(("ab", "ba")[i ^ flip] for i in order) for flip in (0, 1)]
+    long_words = ["".join("ab"[i ^ flip] for i in order) for flip in (0, 1)]
+    assert len(set(word_hashes(find_words(pa.array(long_words))).tolist())) == 2
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = remove_repeated_passages(table, 600).collect()
+    assert {r.doc_id: tuple(r[1:]) for r in rows} == expected(dict(enumerate(texts)), 600)
