@@ -45,6 +45,10 @@ LEADER_ROUNDS = 3
 _MULTIPLIERS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+#: Pairs whose similarity is estimated at once, for each of 101 candidates.
+PAIRS_AT_ONCE = 1000
+
+
 def _shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, one text after the other, and their numbers.
     A text with fewer words has them all as its one shingle."""
@@ -103,8 +107,12 @@ def _sets(size: int):
 def estimated_similarity(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
     """Jaccard similarity of two sets: the likeliest one, given how many of their registers
     are larger, smaller and equal, and the sizes of the sets."""
-    if not len(left):
-        return pa.array([], pa.float64())
+    columns = (left, right, n_left, n_right)
+    parts = [_likeliest(*(c[at : at + PAIRS_AT_ONCE] for c in columns)) for at in range(0, len(left), PAIRS_AT_ONCE)]
+    return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+
+def _likeliest(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> np.ndarray:
     a, b = (x.flatten().to_numpy().reshape(-1, REGISTERS) for x in (left, right))
     larger, smaller = ((x.sum(axis=1))[:, None] for x in (a > b, a < b))
     n_a, n_b = (x.to_numpy().astype(float)[:, None] for x in (n_left, n_right))
@@ -113,7 +121,7 @@ def estimated_similarity(left: pa.Array, right: pa.Array, n_left: pa.Array, n_ri
     chance = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (SCALE_BASE - 1) / SCALE_BASE) / np.log(SCALE_BASE)
     up, down = chance(u - v * similarity), chance(v - u * similarity)
     likelihood = larger * np.log(up) + smaller * np.log(down) + (REGISTERS - larger - smaller) * np.log(np.clip(1 - up - down, 1e-12, 1))
-    return pa.array(np.take_along_axis(similarity, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0])
+    return np.take_along_axis(similarity, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0]
 
 
 def _linked(left: Column, right: Column, percent: int) -> Column:
