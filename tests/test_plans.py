@@ -8,6 +8,8 @@ import io
 import pytest
 
 from quoteflow import jobs
+from quoteflow.operators.pulls import current_unit_quotes
+from quoteflow.sources.tables import Tables
 from tests.conftest import tables_dir
 
 READ_ONLY_JOBS = [
@@ -46,7 +48,7 @@ def test_unit_choice_is_an_aggregation_not_a_window(spark):
 
 
 def test_scans_read_only_what_they_use(spark):
-    text = plan_text(jobs.current_unit_quotes(spark, tables_dir("sf0.01")))
+    text = plan_text(current_unit_quotes(Tables(spark, tables_dir("sf0.01")).pulls()))
     schemas_read = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "payload" in line]
     assert schemas_read and all("fetch_error" not in s and "login_id" not in s and "landing_name" not in s for s in schemas_read)
 
