@@ -27,7 +27,7 @@ from quoteflow.functions import (
     in_window,
     mentions,
 )
-from quoteflow.operators import calendar, db_log, file_log, history, pulls, reports
+from quoteflow.operators import calendar, db_log, file_log, history, moves, pulls, reports
 from quoteflow.plans import backfill as backfill_plan
 from quoteflow.plans import cycle as cycle_plan
 from quoteflow.plans import loading
@@ -37,7 +37,7 @@ from quoteflow.plans.params import RunParams
 from quoteflow.plans import stage_runs, stages
 from quoteflow.plans.stages import file_log_table
 from quoteflow.sources import jdbc
-from quoteflow.sources.store import Workspace, shared_root
+from quoteflow.sources.store import Workspace, replace_table, shared_root
 from quoteflow.sources.tables import Tables
 
 
@@ -531,6 +531,14 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_changes(_documents(t, "price_changes"))
 
 
+def unusual_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes that moved outside the range that their symbol had kept to until then."""
+    t, _ = _setup(spark, tables_dir)
+    ws = _workspace(spark, "unusual_moves")
+    changes = history.price_changes(loading.save_documents(t.pulls(), ws)).select("se", "symbol", "eod_date", "ratio")
+    return moves.watch_moves(replace_table(changes, ws.path("changes"), changes.schema), moves.range_store(spark, ws.path("ranges")))
+
+
 def login_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login, the units fetched with its token and how the service answered."""
     t, _ = _setup(spark, tables_dir)
