@@ -4,7 +4,9 @@ The vectors are divided into posting lists around centroids. The centroids come
 sample that is halved again and again, so the lists are of similar size. A vector near a
 boundary goes to several lists. Lists are found through a graph that links neighbouring
 centroids, held in memory. A query reads the lists whose centroid is not much farther
-away than the nearest one: few where the data has clusters, many where it has none.
+away than the nearest one: few where the data has clusters, many where it has none. How much
+farther is measured: some queries are compared with all vectors, and the ratio is the smallest
+that finds ``RECALL`` of their neighbours.
 
 The sampled vectors in the lists that a query reads also give it a score that its neighbours
 have to reach, so that long lists return few candidates. Equal vectors are indexed once, with the smallest ids that a result can hold. Long lists are
@@ -13,6 +15,7 @@ divided into blocks, each searched on its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +26,17 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import saved
 
-#: Vectors that the centroids are made from, and the most posting lists there can be.
-MOST_SAMPLED, MOST_LISTS = 20_000, 1024
+#: Vectors that the centroids are made from: so many, or so many for each list if that is more.
+SAMPLED, SAMPLED_PER_LIST = 20_000, 8
+#: Vectors of a list. Beyond the square of it, lists and their number grow alike, with the
+#: square root of the table, so what the driver and each task hold stays small.
 LIST_VECTORS = 1000
 #: A vector goes to each list whose centroid is at most so many times as far as the
 #: nearest (squared distances), and to at most so many lists.
 BOUNDARY_RATIO, MOST_COPIES = 1.05, 4
-#: The same ratio for the lists that a query reads.
-SEARCH_RATIO = 1.45
+#: Queries that are compared with all vectors, and the share of their neighbours that has to
+#: lie in the lists they read.
+MEASURED, RECALL = 200, 0.95
 #: Links of a centroid, and centroids followed at once in a search.
 GRAPH_LINKS, GRAPH_ENTRIES = 24, 16
 #: Vectors or queries of a list compared in one go.
@@ -89,8 +95,8 @@ def fit_centroids(sample: np.ndarray, lists: int, longest: float) -> Centroids:
     lifted = Centroids(sample, sample, longest).lifted(sample)
     points = np.array(_halve(lifted, max(1, min(lists, len(sample) // 2)), np.random.default_rng(3)))
     squares = (points**2).sum(axis=1)
-    apart = squares[:, None] + squares[None, :] - 2 * points @ points.T
-    return Centroids(points, np.argsort(apart, axis=1, kind="stable")[:, : GRAPH_LINKS + 1], longest)
+    links = [np.argsort(squares - 2 * points[i : i + 256] @ points.T, axis=1, kind="stable")[:, : GRAPH_LINKS + 1] for i in range(0, len(points), 256)]
+    return Centroids(points, np.concatenate(links), longest)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -110,7 +116,42 @@ def _smallest_ids(vectors: DataFrame, most: int) -> DataFrame:
     return vectors.withColumn("rank", rank).filter(F.col("rank") <= most).groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def _scaled(vectors: np.ndarray, centroids: Centroids) -> np.ndarray:
+    """Queries at the length of the longest vector, so that distances order like inner products."""
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.column_stack([vectors / np.where(norms == 0, 1, norms) * centroids.longest, np.zeros(len(vectors))])
+
+
+def measured_ratio(placed: DataFrame, asked: np.ndarray, centroids: Centroids, k: int) -> float:
+    """The smallest search ratio at which the lists read hold ``RECALL`` of the ``k`` nearest of
+    ``placed`` (vector, lists) for the queries ``asked``.
+
+    Every task compares its vectors with the queries and hands on the ``k`` best for each.
+    """
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        top = pd.DataFrame({"query": [], "score": [], "lists": []})
+        for batch in batches:
+            scores = asked @ np.stack(batch["vector"]).T
+            at = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            found = pd.DataFrame({
+                "query": np.repeat(np.arange(len(asked)), at.shape[1]),
+                "score": np.take_along_axis(scores, at, axis=1).ravel(),
+                "lists": batch["lists"].to_numpy()[at.ravel()],
+            })
+            top = (pd.concat([top, found]) if len(top) else found).sort_values(["query", "score"], ascending=[True, False]).groupby("query").head(k)
+        yield top
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    nearest = placed.select("vector", "lists").mapInPandas(best, "query int, score double, lists array<int>").withColumn("rank", rank)
+    needed, scaled = [], _scaled(asked, centroids)
+    for query, lists in nearest.filter(F.col("rank") <= k).select("query", "lists").collect():  # at most MEASURED * k rows
+        away = ((centroids.points - scaled[query]) ** 2).sum(axis=1)
+        needed.append(away[lists].min() / max(away.min(), 1e-12))
+    return float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9)
+
+
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, list_vectors: int = LIST_VECTORS) -> DataFrame:
     """The ``k`` nearest of ``embeddings`` (vec_id, embedding) for each of ``queries``, by
     inner product: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -124,8 +165,10 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
     total, longest = indexed.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not total or asked.isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = np.array([r[0] for r in indexed.orderBy(F.xxhash64("vector"), "key").select("vector").limit(MOST_SAMPLED).collect()])
-    centroids = fit_centroids(sample, min(MOST_LISTS, total // LIST_VECTORS + 1), longest**0.5)
+    lists = int(min(total / list_vectors, total**0.5)) + 1
+    sampled = max(SAMPLED, SAMPLED_PER_LIST * lists)
+    sample = np.array([r[0] for r in indexed.orderBy(F.xxhash64("vector"), "key").select("vector").limit(sampled).collect()])
+    centroids = fit_centroids(sample, lists, longest**0.5)
 
     @F.arrow_udf("array<int>")
     def lists_of(vectors: pa.Array) -> pa.Array:
@@ -133,21 +176,24 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
         return pa.array([lists[:MOST_COPIES].astype(np.int32) for lists, _ in found], pa.list_(pa.int32()))
 
     placed = saved(indexed.withColumn("lists", lists_of("vector")))
-    drawn = placed.orderBy(F.xxhash64("vector"), "key").select("lists").limit(MOST_SAMPLED).collect()  # in the order of the sample
+    drawn = placed.orderBy(F.xxhash64("vector"), "key").select("lists").limit(sampled).collect()  # in the order of the sample
     sample_lists = np.array([r[0] + r[0][:1] * (MOST_COPIES - len(r[0])) for r in drawn])
-    # One row per list, of which there are at most MOST_LISTS.
+    # One row per list, of which there are at most as many as the square root of the vectors.
     sizes = {r[0]: r[1] for r in placed.select(F.explode("lists").alias("list")).groupBy("list").count().collect()}
     own = {r[0]: r[1] for r in placed.groupBy(F.col("lists")[0]).agg(F.sum(F.size("ids"))).collect()}
     held = np.array([own.get(i, 0) for i in range(len(centroids.points))])
     blocks = {i: -(-n // BLOCK) for i, n in sizes.items()}
+    # Equal queries are searched once.
+    distinct = saved(asked.groupBy("vector").agg(F.min("query_id").alias("query")))
+    measured = np.array([r[0] for r in distinct.orderBy(F.xxhash64("vector"), "query").select("vector").limit(MEASURED).collect()])
+    ratio = measured_ratio(placed, measured, centroids, k + 1)
 
     @F.arrow_udf("array<struct<list: int, block: int, least: double>>")
     def blocks_to_read(vectors: pa.Array) -> pa.Array:
         points = np.stack(vectors.to_numpy(zero_copy_only=False)) if len(vectors) else np.zeros((0, 1))
         rows = []
-        for vector in points:
-            lifted = np.r_[vector / (np.linalg.norm(vector) or 1) * centroids.longest, 0.0]
-            ((lists, _),) = centroids.search(lifted[None], SEARCH_RATIO)
+        for vector, lifted in zip(points, _scaled(points, centroids), strict=True):
+            ((lists, _),) = centroids.search(lifted[None], ratio)
             if held[lists].sum() <= k:  # too few vectors for a whole result: read on
                 lists = np.argsort(((centroids.points - lifted) ** 2).sum(axis=1), kind="stable")
                 lists = lists[: np.searchsorted(np.cumsum(held[lists]), k + 1) + 1]
@@ -160,14 +206,10 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
             rows.append([dict(list=int(i), block=b, least=least - 1e-9 * np.linalg.norm(vector) * centroids.longest) for i in lists for b in range(blocks.get(int(i), 0))])
         return pa.array(rows, pa.list_(pa.struct([("list", pa.int32()), ("block", pa.int32()), ("least", pa.float64())])))
 
-    # Equal queries are searched once.
-    distinct = saved(asked.groupBy("vector").agg(F.min("query_id").alias("query")))
     reading = saved(distinct.select("query", "vector", F.explode(blocks_to_read("vector")).alias("b")).select("query", "vector", "b.*"))
     readers = {r[0]: r[1] for r in reading.filter("block = 0").groupBy("list").count().collect()}
-    parts = {i: -(-readers.get(i, 0) // BLOCK) for i in sizes}  # a list that many queries read is compared in several parts
-
-    def by_list(numbers: dict[int, int]):
-        return F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col("list")]
+    # A list that many queries read is compared in several parts. One row per list.
+    cut = F.broadcast(spark.createDataFrame([(i, n, max(1, -(-readers.get(i, 0) // BLOCK))) for i, n in blocks.items()], "list int, blocks int, parts int"))
 
     def compare(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         vectors = vectors.sort_values("key")
@@ -181,9 +223,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
             found.append(pd.DataFrame({"query": some["query"].to_numpy()[query], "key": vectors["key"].to_numpy()[best[query, rank]], "score": scores[query, rank]}))
         return pd.concat(found[-1:] if len(found) == 2 else found)
 
-    posting = placed.select("key", "vector", F.explode("lists").alias("list")).withColumn("block", F.pmod(F.xxhash64("key"), by_list(blocks)).cast("int"))
-    posting = posting.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(by_list(parts), F.lit(1)) - 1)))
-    reading = reading.withColumn("part", F.pmod(F.xxhash64("query"), by_list(parts)).cast("int"))
+    posting = placed.select("key", "vector", F.explode("lists").alias("list")).join(cut, "list").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    posting = posting.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("key", "vector", "list", "block", "part")
+    reading = reading.join(cut, "list").withColumn("part", F.pmod(F.xxhash64("query"), "parts").cast("int")).drop("blocks", "parts")
     by = ["list", "block", "part"]
     scored = reading.groupBy(*by).cogroup(posting.groupBy(*by)).applyInPandas(compare, "query bigint, key bigint, score double")
     ranked = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))

@@ -56,8 +56,10 @@ def test_full_results_on_vectors_of_low_rank(spark):
     vectors = draw.normal(size=(15_000, 8)) @ draw.normal(size=(8, 64)) + draw.normal(size=(15_000, 64)) * 0.3
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>").repartition(4)
-    found = nearest_neighbours(table, table.filter("vec_id % 75 = 0"), 20).groupBy("query_id").count().collect()
-    assert len(found) == 200 and {r["count"] for r in found} == {20}
+    ids = np.arange(15_000)
+    want = expected(ids, vectors, ids[ids % 75 == 0], 20)
+    for list_vectors in (1000, 100):  # 16 lists, and 123
+        assert recall(nearest_neighbours(table, table.filter("vec_id % 75 = 0"), 20, list_vectors).collect(), want) >= 0.9
 
 
 def test_odd_vectors_and_few_rows(spark):
