@@ -4,6 +4,9 @@ The benchmark's items, as sequences of normalised words, go into one generalised
 automaton: it recognises every run of words that occurs in some item. A training text is
 streamed through it word by word while it tracks the longest run that ends here. Runs of
 ``WINDOW_WORDS`` or more, and whole items that are shorter, are hits.
+
+A large benchmark is divided into parts with an automaton each. The texts pass one after the
+other, and every part adds its hits to those found before.
 """
 
 from __future__ import annotations
@@ -13,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm.tables import with_text
+from quoteflow.llm.tables import saved, with_text
 from quoteflow.llm.words import ALPHANUMERIC, Words, find_words, slices, word_hashes
 
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is hit.
 WORDS_PER_HIT = 20
-#: The automaton is sent to every executor, so the benchmark has to be a test set.
-MOST_BENCHMARK_CHARACTERS = 50_000_000
+#: Benchmark text of one automaton, which every Python worker holds: some 200 MB.
+PART_CHARACTERS = 1_000_000
 
-HITS = "struct<n_words: bigint, n_hit: bigint, items: array<string>, cleaned: string>"
+HITS = "struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<array<bigint>>, cleaned: string>"
+_HITS_ARROW = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.list_(pa.int64()))), ("cleaned", pa.string())])
 
 
 class ItemAutomaton:
@@ -117,40 +121,80 @@ class ItemAutomaton:
 
 def build_automaton(benchmark: DataFrame, window: int = WINDOW_WORDS) -> ItemAutomaton:
     """The automaton of all items; items without text have no words."""
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_CHARACTERS:
-        raise ValueError(f"the benchmark has {size} characters; split it into parts of at most {MOST_BENCHMARK_CHARACTERS}")
     rows = benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()
     words = find_words(pa.array([r[1] for r in rows], pa.string()), ALPHANUMERIC)
     hashes = word_hashes(words)
     return ItemAutomaton([(r[0], hashes[words.first[i] : words.first[i + 1]]) for i, r in enumerate(rows)], window)
 
 
-def benchmark_hits(text: Column, automaton: ItemAutomaton) -> Column:
-    """``n_words``, ``n_hit``, the sorted ids of ``items`` found and, where there are hits,
-    the ``cleaned`` text without them."""
+def benchmark_hits(text: Column, automaton: ItemAutomaton, earlier: Column | None = None) -> Column:
+    """``n_words``, ``n_hit``, the sorted ids of ``items`` found, the ``spans`` of words hit and,
+    where there are hits, the ``cleaned`` text without them. Hits found ``earlier`` with
+    other automata are added."""
 
-    @F.arrow_udf(HITS)
-    def scan(texts: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array, before: pa.Array | None = None) -> pa.Array:
         rows = []
         for a, b in slices(texts):
             words = find_words(texts[a:b], ALPHANUMERIC)
             hits = _hits_of_texts(words, automaton)
             for t, n_words in enumerate(words.counts().tolist()):
-                spans, items = hits.get(t, ([], ()))
+                spans, items = hits.get(t, ([], set()))
+                if before is not None:
+                    known = before[a + t].as_py()
+                    spans, items = _merged([*spans, *known["spans"]]), items.union(known["items"])
                 rows.append(dict(
                     n_words=n_words,
                     n_hit=sum(y - x for x, y in spans),
                     items=sorted(i for i in items if i is not None),
-                    cleaned=_without(texts[a + t].as_py(), [(words.start[x] - words.offsets[t], words.end[y - 1] - words.offsets[t]) for x, y in spans]) if spans else None,
+                    spans=spans,
+                    cleaned=_without(texts[a + t].as_py(), [(words.start[words.first[t] + x] - words.offsets[t], words.end[words.first[t] + y - 1] - words.offsets[t]) for x, y in spans]) if spans else None,
                 ))
-        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("cleaned", pa.string())]))
+        return pa.array(rows, _HITS_ARROW)
+
+    if earlier is None:
+
+        @F.arrow_udf(HITS)
+        def first(texts: pa.Array) -> pa.Array:
+            return scan(texts)
+
+        return first(text)
+
+    @F.arrow_udf(HITS)
+    def more(texts: pa.Array, before: pa.Array) -> pa.Array:
+        return scan(texts, before)
+
+    return more(text, earlier)
 
-    return scan(text)
+
+def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_characters: int = PART_CHARACTERS) -> DataFrame:
+    """Each row of ``documents`` as the struct ``row``, with its ``hits`` in the whole benchmark.
+
+    Items are spread over as many automata as keep each near ``part_characters``; an item
+    is never divided. Between two of them the documents are saved.
+    """
+    parts = (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // part_characters + 1
+    found = documents.select(F.struct("*").alias("row"))
+    for part in range(parts):
+        items = benchmark.filter(F.pmod(F.xxhash64(F.col("item_id").cast("string"), "text"), F.lit(parts)) == part)
+        hits = benchmark_hits(F.col("row.text"), build_automaton(items, window), F.col("hits") if part else None)
+        # The output of a generator is computed once; a filter would otherwise scan all texts again.
+        found = (saved(found) if part else found).select("row", F.explode(F.array(hits)).alias("hits"))
+    return found
+
+
+def _merged(spans: list) -> list[list[int]]:
+    """Ranges in order, with those that meet or overlap as one."""
+    result: list[list[int]] = []
+    for x, y in sorted(map(tuple, spans)):
+        if result and x <= result[-1][1]:
+            result[-1][1] = max(result[-1][1], y)
+        else:
+            result.append([x, y])
+    return result
 
 
 def _hits_of_texts(words: Words, automaton: ItemAutomaton) -> dict[int, tuple[list[list[int]], set]]:
-    """For texts with hits, the merged ranges of words hit and the items found."""
+    """For texts with hits, the merged ranges of words hit, counted within the text, and the items found."""
     hashes, vocabulary, first = word_hashes(words), automaton.vocabulary, words.first
     if not len(vocabulary) or not len(hashes):
         return {}
@@ -164,18 +208,16 @@ def _hits_of_texts(words: Words, automaton: ItemAutomaton) -> dict[int, tuple[li
     long_enough = ends - begins >= automaton.shortest
     begins, ends = begins[long_enough], ends[long_enough]
     of_text = np.searchsorted(first, begins, side="right") - 1
-    found: dict[int, tuple[list[list[int]], set]] = {}
+    found: dict[int, tuple[list, set]] = {}
     for t, begin, end in zip(of_text.tolist(), begins.tolist(), ends.tolist(), strict=True):
         items: set = set()
-        for x, y in sorted(automaton.scan(ids[begin:end].tolist(), items)):
-            spans, _ = found.setdefault(t, ([], set()))
-            if spans and begin + x <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], begin + y)
-            else:
-                spans.append([begin + x, begin + y])
-        if items:
-            found[t][1].update(items)
-    return found
+        hits = automaton.scan(ids[begin:end].tolist(), items)
+        if hits:
+            spans, known = found.setdefault(t, ([], set()))
+            at = begin - int(first[t])
+            spans.extend(_merged([(at + x, at + y) for x, y in hits]))
+            known.update(items)
+    return {t: (_merged(spans), items) for t, (spans, items) in found.items()}
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
@@ -197,8 +239,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     All columns stay; null and empty texts have no words and stay as they are.
     """
-    hits = benchmark_hits(F.col("text"), build_automaton(benchmark))
-    # The output of a generator is computed once; the filter would otherwise scan all texts again.
-    scanned = documents.select("*", F.explode(F.array(hits)).alias("_hits"))
-    clean = scanned.filter(~is_contaminated(F.col("_hits")))
-    return with_text(clean, F.coalesce(F.col("_hits.cleaned"), F.col("text"))).drop("_hits")
+    scanned = with_benchmark_hits(documents, benchmark).filter(~is_contaminated(F.col("hits")))
+    texts = scanned.withColumn("row", F.col("row").withField("text", F.coalesce("hits.cleaned", "row.text")))
+    kept = texts.select("row.*")
+    return with_text(kept, F.col("text"))

@@ -78,14 +78,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document, and whether they cover too much of it."""
     documents, benchmark = (read_corpus(spark, tables_dir, t) for t in ("documents", "benchmark"))
-    hits = decontamination.benchmark_hits(F.col("text"), decontamination.build_automaton(benchmark))
-    return documents.select("doc_id", hits.alias("h")).select(
-        "doc_id",
-        "h.n_words",
-        "h.n_hit",
-        F.size("h.items").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("h.items", ","), 256).alias("items_sha256"),
-        decontamination.is_contaminated(F.col("h")).alias("contaminated"),
+    return decontamination.with_benchmark_hits(documents.select("doc_id", "text"), benchmark).select(
+        "row.doc_id",
+        "hits.n_words",
+        "hits.n_hit",
+        F.size("hits.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("hits")).alias("contaminated"),
     )
 
 

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from quoteflow.llm import queries
-from quoteflow.llm.decontamination import benchmark_hits, build_automaton, decontaminate
+from quoteflow.llm.decontamination import decontaminate, with_benchmark_hits
 from tests.conftest import tables_dir
 from tests.llm.rows import documents, prose
 
@@ -44,9 +44,14 @@ def test_random_texts_equal_search_for_every_window(spark):
         chosen = [x for x in items if len(words_of(x[1])) >= least]
         texts = [None, "", *(", ".join(draw.choice(some + [draw.choice(items)[1] or ""]) for _ in range(draw.randint(1, 60))).upper() for _ in range(60))]
         table = documents(spark, texts)
-        automaton = build_automaton(spark.createDataFrame(chosen, "item_id bigint, text string"))
-        rows = table.select("doc_id", benchmark_hits(F.col("text"), automaton).alias("h")).select("doc_id", "h.*").collect()
-        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected(dict(table.select("doc_id", "text").collect()), chosen)
+        want = expected(dict(table.select("doc_id", "text").collect()), chosen)
+        cleaned = []
+        for part_characters in (1_000_000, 1500):  # one automaton, and several
+            found = with_benchmark_hits(table, spark.createDataFrame(chosen, "item_id bigint, text string"), part_characters=part_characters)
+            rows = found.select("row.doc_id", "hits.*").collect()
+            assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == want
+            cleaned.append({r.doc_id: r.cleaned for r in rows})
+        assert cleaned[0] == cleaned[1]
 
 
 def test_given_tables(spark):
@@ -61,7 +66,7 @@ def test_given_tables(spark):
 
 def test_passages_are_cut_out_and_contaminated_documents_dropped(spark):
     passage, rest = " ".join(f"é{i}" for i in range(13)), " ".join(f"w{i}" for i in range(400))
-    table = documents(spark, [f"Ä {rest} {passage}! {rest}", f"{rest[:300]} {passage}", None, rest]).withColumn("items", F.lit(1))
+    table = documents(spark, [f"Ä {rest} {passage}! {rest}", f"{rest[:300]} {passage}", None, rest]).withColumn("hits", F.lit(1)).withColumn("_hits", F.lit(1)).withColumn("row", F.lit(1))
     benchmark = spark.createDataFrame([(1, passage.upper().replace("É", "é"))], "item_id bigint, text string")
     kept = {r.doc_id: r for r in decontaminate(table, benchmark).collect()}
     assert {d: r.text for d, r in kept.items()} == {0: f"Ä {rest} ! {rest}", 14: None, 21: rest}
