@@ -125,14 +125,18 @@ def log_chances(network: Network, classes: np.ndarray, first: np.ndarray) -> np.
 
 
 def train(network: Network, classes: np.ndarray, first: np.ndarray, rate: float = LEARNING_RATE) -> Network:
-    """One pass over the documents by truncated backpropagation, with Adam steps."""
+    """One pass over the documents by truncated backpropagation, with Adam steps.
+
+    Lanes that have ended are left out, so one long document doesn't make all lanes as long.
+    """
     target, given, where = lanes_of(classes, first)
+    active = (where >= 0).sum(axis=1)
     weights = network.flat()
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     state = np.zeros((target.shape[1], UNITS), dtype=np.float32)
     for turn, top in enumerate(range(0, len(target), CUT_OFF), 1):
-        rows = slice(top, top + CUT_OFF)
-        slope, state = _slope(network, state, target[rows], given[rows], where[rows] >= 0)
+        part = slice(top, top + CUT_OFF), slice(active[top])
+        slope, state = _slope(network, state[part[1]], target[part], given[part], where[part] >= 0)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         weights -= rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-6)
