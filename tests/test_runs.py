@@ -263,6 +263,26 @@ def test_backfill_from_the_service_loads_what_it_answers(spark, folder):
     assert {r.login_id for r in spark.read.parquet(landings[1]).where("reply_to = 'quotes'").collect()} <= logins
 
 
+def test_resumed_fetch_parses_landed_documents_once(spark, folder):
+    from quoteflow.operators.pulls import with_copy_key
+    from quoteflow.plans.loading import landed_or_fetched
+
+    ws, landed = Workspace(spark, tempfile.mkdtemp(prefix="quoteflow-resumed-")), Tables(spark, folder).pulls()
+    known = landed.select("se", "quote_date").distinct()
+    units = known.union(spark.createDataFrame([("NEW", "20240314")], "se string, quote_date string"))
+    asked = []
+
+    def fetch(missing):
+        asked.append(missing)
+        return with_copy_key(landed).limit(0)
+
+    pulls = landed_or_fetched(landed, fetch, ws)(units)
+    assert "NEW" in {r.se for r in asked[0].collect()}
+    assert {(r.se, r.quote_date) for r in pulls.collect()} | {tuple(r) for r in asked[0].collect()} == {tuple(r) for r in units.collect()}
+    for frame_read_again in (asked[0], pulls):
+        assert "from_xml" not in frame_read_again._jdf.queryExecution().toString()
+
+
 def test_todays_run_stopped_before_the_alert_stage_leaves_an_open_row(spark, folder, monkeypatch):
     from quoteflow.plans import today
 
